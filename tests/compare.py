@@ -57,6 +57,8 @@ def _same(a, b, tol: float) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
+            if math.isnan(float(a)) and math.isnan(float(b)):
+                return True
             return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
         except (TypeError, ValueError):
             return False
