@@ -105,8 +105,11 @@ def farthest_first(points: DataFrame, count: int, group_col: str | None = None,
     if largest is None:
         return points.sparkSession.createDataFrame([], CHOSEN_SCHEMA)
     if largest <= local_limit:
-        return pts.groupBy("grp").applyInPandas(_traverse_group(count), CHOSEN_SCHEMA)
-    return distributed_farthest_first(pts, count)
+        chosen = pts.groupBy("grp").applyInPandas(_traverse_group(count), CHOSEN_SCHEMA)
+    else:
+        chosen = distributed_farthest_first(pts, count)
+    # The first pick of a group has no earlier point: its distance is null.
+    return chosen.withColumn("distance", F.when(F.col("rank") > 1, F.col("distance")))
 
 
 def _lookup(mapping: dict[int, float], key) -> "F.Column":
