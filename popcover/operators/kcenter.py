@@ -44,9 +44,9 @@ from popcover.functions import geometry as geo
 from popcover.operators import balls
 from popcover.session import cut_lineage
 
-# Largest point set solved inside one task with a dense distance matrix
-# (4,000 points is a 128 MB matrix).
-LOCAL_SOLVER_LIMIT = 4_000
+# Largest set of distinct locations solved inside one task, over a boolean
+# within-radius matrix built in blocks (16,000 locations is 256 MB).
+LOCAL_SOLVER_LIMIT = 16_000
 # Largest per-guess ball structure (rows of whole-cell and partner pairs)
 # whose greedy steps run inside one task; bigger ones run step by step.
 IN_TASK_STEPS_LIMIT = 3_000_000
@@ -288,17 +288,22 @@ def _uncovered_weight(locs: DataFrame, centers, removal: float) -> int:
 
 
 def greedy_cover(locs: DataFrame, k: int, r: float, alpha: float, total: int | None = None,
-                 in_task_limit: int = IN_TASK_STEPS_LIMIT):
+                 in_task_limit: int = IN_TASK_STEPS_LIMIT, n_locs: int | None = None,
+                 dense_limit: int = LOCAL_SOLVER_LIMIT):
     """One greedy cover at radius ``r`` over distinct locations.
 
     Returns ``(centers, steps, uncovered)`` where ``centers`` is
     ``[(cid, x, y)]`` in selection order and ``steps`` is
-    ``[(cid, gained, uncovered_after)]``.  When the guess's ball structure
+    ``[(cid, gained, uncovered_after)]``.  With ``n_locs`` (the number of
+    rows of ``locs``) at most ``dense_limit``, the cover runs in one task
+    over the locations.  Otherwise, when the guess's ball structure
     has at most ``in_task_limit`` rows, all steps run in one task over it;
     otherwise each step is one Spark job over the persisted structure.
     """
     sel = (1.0 + 2.0 * alpha) * r
     rem = (3.0 + 4.0 * alpha) * r
+    if n_locs is not None and n_locs <= dense_limit:
+        return _greedy_locations_in_task(locs, k, sel, rem)
     structure = _BallStructure(locs, sel)
     try:
         if structure.size() <= in_task_limit:
@@ -389,6 +394,57 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
     raise ValueError("the radius cannot grow: every point shares one location")
 
 
+_BLOCK = 1024
+
+
+def _inside_matrix(x: np.ndarray, y: np.ndarray, radius: float) -> np.ndarray:
+    """Boolean ``n x n`` matrix of pairs within ``radius``, built in row blocks."""
+    n = len(x)
+    out = np.empty((n, n), dtype=bool)
+    for s in range(0, n, _BLOCK):
+        dx = x[s:s + _BLOCK, None] - x[None, :]
+        dy = y[s:s + _BLOCK, None] - y[None, :]
+        out[s:s + _BLOCK] = np.sqrt(dx * dx + dy * dy) <= radius
+    return out
+
+
+def _rows_times(inside: np.ndarray, rows: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``w[rows] @ inside[rows, :]`` in blocks (exact for integer weights)."""
+    acc = np.zeros(inside.shape[1], dtype=np.float64)
+    for s in range(0, len(rows), _BLOCK):
+        r = rows[s:s + _BLOCK]
+        acc += w[r] @ inside[r, :].astype(np.float64)
+    return acc
+
+
+def greedy_arrays(seq, x, y, w, k: int, sel: float, rem: float):
+    """One greedy cover on arrays in ``seq`` order.
+
+    Ball weights are computed once from the boolean selection matrix and
+    then lowered as points are covered, so a cover costs about two passes
+    over the matrix whatever ``k`` is.  Returns ``(centers, steps, left)``
+    like :func:`greedy_cover`.
+    """
+    n = len(seq)
+    wf = w.astype(np.float64)
+    inside = _inside_matrix(x, y, sel)
+    ball = _rows_times(inside, np.arange(n), wf)
+    covered = np.zeros(n, dtype=bool)
+    left = int(w.sum())
+    centers, steps = [], []
+    while len(centers) < k and left > 0:
+        i = int(np.argmax(ball))
+        gained = int(round(ball[i]))
+        dx, dy = x - x[i], y - y[i]
+        newly = np.nonzero((np.sqrt(dx * dx + dy * dy) <= rem) & ~covered)[0]
+        covered[newly] = True
+        ball -= _rows_times(inside, newly, wf)
+        left -= int(w[newly].sum())
+        centers.append((int(seq[i]), float(x[i]), float(y[i])))
+        steps.append((int(seq[i]), gained, left))
+    return centers, steps, left
+
+
 def solve_arrays(seq: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray,
                  k: int, z: int, alpha: float, radii: tuple[float, float] | None = None) -> Solution:
     """The same solver on in-memory arrays (already in ``seq`` order).
@@ -401,9 +457,9 @@ def solve_arrays(seq: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray,
     if n == 0:
         raise ValueError("no points")
     m = k + z + 1
-    dx = x[:, None] - x[None, :]
-    dy = y[:, None] - y[None, :]
-    d = np.sqrt(dx * dx + dy * dy)
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    w = np.asarray(w, dtype=np.int64)
     if radii is None:
         r0 = _half_min_distance(np.stack([x[:m], y[:m]], axis=1))
         _, first_idx = np.unique(np.stack([x, y], axis=1), axis=0, return_index=True)
@@ -411,28 +467,36 @@ def solve_arrays(seq: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray,
         rpos = _half_min_distance(np.stack([x[distinct], y[distinct]], axis=1))
     else:
         r0, rpos = radii
-    w = w.astype(np.int64)
     guesses = 0
     for r in radius_sequence(r0, rpos):
         guesses += 1
-        sel = (1.0 + 2.0 * alpha) * r
-        rem = (3.0 + 4.0 * alpha) * r
-        inside = (d <= sel).astype(np.int64)
-        covered = np.zeros(n, dtype=bool)
-        centers, steps = [], []
-        left = int(w.sum())
-        while len(centers) < k and left > 0:
-            ball = inside @ np.where(covered, 0, w)
-            i = int(np.argmax(ball))
-            covered |= d[i] <= rem
-            left = int(w[~covered].sum())
-            centers.append((int(seq[i]), float(x[i]), float(y[i])))
-            steps.append((int(seq[i]), int(ball[i]), left))
+        centers, steps, left = greedy_arrays(seq, x, y, w, k, (1.0 + 2.0 * alpha) * r, (3.0 + 4.0 * alpha) * r)
         if left <= z:
             return Solution(centers, r0, r, guesses, steps, left)
     raise ValueError("the radius cannot grow: every point shares one location")
 
 
+def _greedy_locations_in_task(locs: DataFrame, k: int, sel: float, rem: float):
+    """One greedy cover in one task over the (few, checked) distinct locations."""
+    schema = "step int, cid long, x double, y double, gained long, uncovered_after long"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("cid", kind="stable")
+        centers, steps, _ = greedy_arrays(pdf["cid"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
+                                          pdf["y"].to_numpy(np.float64), pdf["weight"].to_numpy(np.int64),
+                                          k, sel, rem)
+        return pd.DataFrame([(i, c, cx, cy, g, u) for i, ((c, cx, cy), (_, g, u)) in
+                             enumerate(zip(centers, steps), start=1)],
+                            columns=["step", "cid", "x", "y", "gained", "uncovered_after"])
+
+    rows = sorted(locs.select(F.lit(0).alias("_g"), "cid", "x", "y", "weight").groupBy("_g")
+                  .applyInPandas(run, schema).collect(), key=lambda r: r["step"])
+    centers = [(int(r["cid"]), float(r["x"]), float(r["y"])) for r in rows]
+    steps = [(int(r["cid"]), int(r["gained"]), int(r["uncovered_after"])) for r in rows]
+    left = steps[-1][2] if steps else int(locs.agg(F.coalesce(F.sum("weight"), F.lit(0))).collect()[0][0])
+    return centers, steps, left
+
+
 def _solve_locations_in_task(locs: DataFrame, k: int, z: int, alpha: float,
                              r0: float, rpos: float) -> Solution:
     """Run all guesses in one task over the (few, checked) distinct locations."""

@@ -36,11 +36,12 @@ CHECKPOINT_EVERY = 8
 CHOSEN_SCHEMA = "grp long, rank int, seq long, x double, y double, distance double, weight long"
 
 
-def traverse_arrays(x: np.ndarray, y: np.ndarray, count: int):
+def traverse_arrays(x: np.ndarray, y: np.ndarray, count: int, snapshots: dict | None = None):
     """Farthest-first over arrays already sorted by ``seq``.
 
     Returns ``(chosen indices, pick distances, nearest-chosen index per point)``.
-    The first pick distance is NaN.
+    The first pick distance is NaN.  When ``snapshots`` is a dict, the owner
+    array is copied into it under each number of chosen points reached.
     """
     n = len(x)
     if n == 0:
@@ -49,6 +50,8 @@ def traverse_arrays(x: np.ndarray, y: np.ndarray, count: int):
     dx, dy = x - x[0], y - y[0]
     mind = np.sqrt(dx * dx + dy * dy)
     owner = np.zeros(n, dtype=np.int64)
+    if snapshots is not None:
+        snapshots[1] = owner.copy()
     while len(chosen) < count:
         j = int(np.argmax(mind))
         if not mind[j] > 0.0:
@@ -60,6 +63,8 @@ def traverse_arrays(x: np.ndarray, y: np.ndarray, count: int):
         closer = dj < mind
         owner[closer] = len(chosen) - 1
         mind = np.where(closer, dj, mind)
+        if snapshots is not None:
+            snapshots[len(chosen)] = owner.copy()
     return chosen, dists, owner
 
 
@@ -184,3 +189,62 @@ def distributed_farthest_first(pts: DataFrame, count: int) -> DataFrame:
         for i, (seq, x, y, d) in enumerate(cs, start=1):
             rows.append((g, i, seq, x, y, d, weights.get((g, i), 0)))
     return spark.createDataFrame(rows, CHOSEN_SCHEMA)
+
+
+PREFIX_SCHEMA = "size int, " + CHOSEN_SCHEMA
+
+
+def _prefix_group(sizes: list[int]):
+    top = max(sizes)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq", kind="stable")
+        x = pdf["x"].to_numpy(dtype=np.float64)
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        w = pdf["weight"].to_numpy(dtype=np.float64)
+        snaps: dict[int, np.ndarray] = {}
+        chosen, dists, owner = traverse_arrays(x, y, top, snaps)
+        seq = pdf["seq"].to_numpy()
+        grp = int(pdf["grp"].iloc[0])
+        parts = []
+        for size in sizes:
+            c = min(size, len(chosen))
+            own = snaps.get(c, owner)
+            weights = np.bincount(own, weights=w, minlength=c)
+            parts.append(pd.DataFrame({
+                "size": np.full(c, size, dtype=np.int32),
+                "grp": np.full(c, grp, dtype=np.int64),
+                "rank": np.arange(1, c + 1, dtype=np.int32),
+                "seq": seq[chosen[:c]].astype(np.int64),
+                "x": x[chosen[:c]], "y": y[chosen[:c]],
+                "distance": np.array(dists[:c], dtype=np.float64),
+                "weight": np.rint(weights).astype(np.int64),
+            }))
+        return pd.concat(parts, ignore_index=True)
+    return run
+
+
+def farthest_first_prefixes(points: DataFrame, sizes: list[int], group_col: str | None = None,
+                            weight_col: str | None = None, local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
+    """Chosen points and weights for several traversal lengths at once.
+
+    A traversal of ``c`` points is the first ``c`` picks of any longer one,
+    so one traversal of ``max(sizes)`` serves every size; only the weights
+    (nearest chosen point among the first ``c``) differ.  Rows carry
+    ``size`` plus the columns of :func:`farthest_first`.
+    """
+    sizes = sorted(set(int(s) for s in sizes))
+    if not sizes or sizes[0] < 1:
+        raise ValueError("sizes must be at least 1")
+    pts = _prepare(points, group_col, weight_col)
+    largest = pts.groupBy("grp").count().agg(F.max("count")).collect()[0][0]
+    if largest is None:
+        return points.sparkSession.createDataFrame([], PREFIX_SCHEMA)
+    if largest <= local_limit:
+        out = pts.groupBy("grp").applyInPandas(_prefix_group(sizes), PREFIX_SCHEMA)
+    else:
+        parts = [distributed_farthest_first(pts, s).select(F.lit(s).alias("size"), "*") for s in sizes]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+    return out.withColumn("distance", F.when(F.col("rank") > 1, F.col("distance")))

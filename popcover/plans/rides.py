@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from popcover.operators import balls, centers as ctr, kcenter, traversal
 from popcover.sources import pickups as pk
+from popcover.session import cut_lineage
 from popcover.sources.tables import read_table
 
 # Parameters of the standard jobs.
@@ -310,8 +311,8 @@ def _demand_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """One greedy cover of the demand cells at r = 0.003 with 10 centers."""
-    locs = kcenter.locations(_demand_points(spark, data_dir))
-    _, steps, _ = kcenter.greedy_cover(locs, COVER_K, COVER_R, 0.0)
+    locs = cut_lineage(kcenter.locations(_demand_points(spark, data_dir)))
+    _, steps, _ = kcenter.greedy_cover(locs, COVER_K, COVER_R, 0.0, n_locs=locs.count())
     rows = [(i, c, g, u) for i, (c, g, u) in enumerate(steps, start=1)]
     return spark.createDataFrame(rows, "rank int, cell_id long, gained long, uncovered_after long")
 
@@ -399,13 +400,17 @@ def _with_objective(points: DataFrame, centers_rows, z: int) -> float:
 
 def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, alpha: float = 2.0):
     """Centers rows (in selection order) and the objective over all points."""
-    n = points.count()
-    if z >= n:
-        raise ValueError(f"z = {z} must be below the number of points ({n})")
-    centers, core = coreset_solve(points, k, z, shards, alpha)
-    rows = sorted(centers.collect(), key=lambda r: r["rank"])
-    core.unpersist()
-    return rows, _with_objective(points, rows, z), n
+    points = points.persist()
+    try:
+        n = points.count()
+        if z >= n:
+            raise ValueError(f"z = {z} must be below the number of points ({n})")
+        centers, core = coreset_solve(points, k, z, shards, alpha)
+        rows = sorted(centers.collect(), key=lambda r: r["rank"])
+        core.unpersist()
+        return rows, _with_objective(points, rows, z), n
+    finally:
+        points.unpersist()
 
 
 def coreset_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,15 +469,64 @@ def coreset_outlier_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objective_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-round objective for k = 1..10 (z = 50, L = 16)."""
-    pts = _pickup_points(spark, data_dir).persist()
-    out = []
+    return objectives_for_ks(_pickup_points(spark, data_dir), list(range(1, 11)), Z, SHARDS)
+
+
+def objectives_for_ks(points: DataFrame, ks: list[int], z: int, shards: int, alpha: float = 2.0) -> DataFrame:
+    """``(k, n_centers, objective)`` of the two-round solver for several k.
+
+    One traversal per shard serves every k (see
+    :func:`popcover.operators.traversal.farthest_first_prefixes`); the
+    round-2 solves run as one bounded task per k; all objectives come from
+    one pass over the points with each k's centers looked up from a map.
+    """
+    spark = points.sparkSession
+    for k in ks:
+        kcenter.check_parameters(k, z, alpha)
+    pts = pk.shard_by_id(points, shards, "seq").persist()
     try:
-        for k in range(1, 11):
-            rows, obj, _ = coreset_kcenter(pts, k, Z, SHARDS)
-            out.append((k, len(rows), obj))
+        n = pts.count()
+        if z >= n:
+            raise ValueError(f"z = {z} must be below the number of points ({n})")
+        sizes = {k + z + 1: k for k in ks}
+        core = traversal.farthest_first_prefixes(pts, list(sizes), group_col="shard")
+        kmap = F.create_map(*sum(([F.lit(s), F.lit(k)] for s, k in sizes.items()), []))
+        rows = core.select(
+            F.element_at(kmap, F.col("size")).alias("k"),
+            (F.col("grp") * F.col("size") + F.col("rank") - 1).alias("seq"), "x", "y", "weight",
+        )
+        schema = kcenter.SOLUTION_SCHEMA + ", k int"
+
+        def solve_k(pdf):
+            import numpy as np
+            k = int(pdf["k"].iloc[0])
+            pdf = pdf.sort_values("seq", kind="stable")
+            sol = kcenter.solve_arrays(pdf["seq"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
+                                       pdf["y"].to_numpy(np.float64), pdf["weight"].to_numpy(np.int64),
+                                       k, z, alpha)
+            out = kcenter._solution_frame(sol)
+            out["k"] = k
+            return out
+
+        sols = rows.groupBy("k").applyInPandas(solve_k, schema).collect()
+        by_k: dict[int, list] = {}
+        for r in sols:
+            by_k.setdefault(int(r["k"]), []).append((float(r["x"]), float(r["y"])))
+        cmap = F.create_map(*sum((
+            [F.lit(k), F.array(*[F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y")) for cx, cy in cs])]
+            for k, cs in by_k.items()), []))
+        ks_col = F.array(*[F.lit(k) for k in by_k])
+        dist = lambda k: F.array_min(F.transform(
+            F.element_at(cmap, k),
+            lambda c: F.sqrt((F.col("x") - c["x"]) * (F.col("x") - c["x"]) + (F.col("y") - c["y"]) * (F.col("y") - c["y"]))))
+        per_k = pts.select(F.explode(ks_col).alias("k"), "x", "y").select("k", dist(F.col("k")).alias("d"))
+        w = Window.partitionBy("k").orderBy(F.desc("d"))
+        obj = (per_k.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= z + 1)
+               .groupBy("k").agg(F.min("d").alias("objective")))
+        counts = spark.createDataFrame([(k, len(cs)) for k, cs in by_k.items()], "k int, n_centers int")
+        return counts.join(obj, "k").select("k", "n_centers", "objective")
     finally:
         pts.unpersist()
-    return spark.createDataFrame(out, "k int, n_centers int, objective double")
 
 
 FLEET_K, FLEET_Z, FLEET_SHARDS = 3, 10, 4

@@ -130,8 +130,13 @@ POPULARITY_BY_COUNTRY_SQL = (
 
 
 def write_popularity_by_country(popularity: DataFrame, path: str) -> None:
-    """Store per-country popularity as a table partitioned by country."""
-    popularity.repartition("country").write.mode("overwrite").partitionBy("country").parquet(path)
+    """Store per-country popularity as a table partitioned by country.
+
+    The rows are written as the aggregate leaves them, hash-partitioned on
+    ``(country, product_id)``, so a country holding most rows is still
+    written by every task instead of one.
+    """
+    popularity.write.mode("overwrite").partitionBy("country").parquet(path)
 
 
 def product_popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

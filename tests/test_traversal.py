@@ -35,3 +35,14 @@ def test_groups_agree_between_executions(spark, seed):
     for ra, rb in zip(a, b):
         assert ra == rb
     assert sum(r[6] for r in a) == 400
+
+
+def test_prefixes_equal_separate_traversals(spark):
+    pts = random_points(9, 300)
+    df = spark.createDataFrame([(i, x, y, i % 2) for i, (x, y) in enumerate(pts)],
+                               "seq long, x double, y double, g int")
+    both = traversal.farthest_first_prefixes(df, [3, 8], group_col="g").collect()
+    for size in (3, 8):
+        want = sorted(tuple(r) for r in traversal.farthest_first(df, size, group_col="g").collect())
+        got = sorted(tuple(r)[1:] for r in both if r["size"] == size)
+        assert got == want
