@@ -382,7 +382,13 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
     total, n_locs = int(stats["w"]), int(stats["n"])
     r0, rpos = initial_radii(points, k, z)
     if n_locs <= dense_limit:
-        return _solve_locations_in_task(locs, k, z, alpha, r0, rpos)
+        skip = 0
+        if prune:
+            for r in radius_sequence(r0, rpos):
+                if total <= z or not _hopeless(locs, k, z, r, alpha, total):
+                    break
+                skip += 1
+        return _solve_locations_in_task(locs, k, z, alpha, r0, rpos, skip)
     guesses = 0
     for r in radius_sequence(r0, rpos):
         guesses += 1
@@ -446,11 +452,13 @@ def greedy_arrays(seq, x, y, w, k: int, sel: float, rem: float):
 
 
 def solve_arrays(seq: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray,
-                 k: int, z: int, alpha: float, radii: tuple[float, float] | None = None) -> Solution:
+                 k: int, z: int, alpha: float, radii: tuple[float, float] | None = None,
+                 skip: int = 0) -> Solution:
     """The same solver on in-memory arrays (already in ``seq`` order).
 
     ``radii`` gives ``(r0, positive r0)`` when the arrays are collapsed
-    locations rather than the original points.
+    locations rather than the original points; the first ``skip`` guesses
+    are known to fail and are only counted.
     """
     check_parameters(k, z, alpha)
     n = len(seq)
@@ -470,6 +478,8 @@ def solve_arrays(seq: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray,
     guesses = 0
     for r in radius_sequence(r0, rpos):
         guesses += 1
+        if guesses <= skip:
+            continue
         centers, steps, left = greedy_arrays(seq, x, y, w, k, (1.0 + 2.0 * alpha) * r, (3.0 + 4.0 * alpha) * r)
         if left <= z:
             return Solution(centers, r0, r, guesses, steps, left)
@@ -498,8 +508,11 @@ def _greedy_locations_in_task(locs: DataFrame, k: int, sel: float, rem: float):
 
 
 def _solve_locations_in_task(locs: DataFrame, k: int, z: int, alpha: float,
-                             r0: float, rpos: float) -> Solution:
-    """Run all guesses in one task over the (few, checked) distinct locations."""
+                             r0: float, rpos: float, skip: int = 0) -> Solution:
+    """Run the guesses in one task over the (few, checked) distinct locations.
+
+    The first ``skip`` guesses are known to fail and only counted.
+    """
     schema = "rank int, cid long, x double, y double, gained long, uncovered_after long, " \
              "final_radius double, guesses int"
 
@@ -507,7 +520,7 @@ def _solve_locations_in_task(locs: DataFrame, k: int, z: int, alpha: float,
         pdf = pdf.sort_values("cid", kind="stable")
         sol = solve_arrays(pdf["cid"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
                            pdf["y"].to_numpy(np.float64), pdf["weight"].to_numpy(np.int64),
-                           k, z, alpha, radii=(r0, rpos))
+                           k, z, alpha, radii=(r0, rpos), skip=skip)
         return pd.DataFrame([
             (i, c, cx, cy, g, u, sol.final_radius, sol.guesses)
             for i, ((c, cx, cy), (_, g, u)) in enumerate(zip(sol.centers, sol.steps), start=1)
