@@ -507,33 +507,70 @@ def _greedy_locations_in_task(locs: DataFrame, k: int, sel: float, rem: float):
     return centers, steps, left
 
 
+def _guess_runner(plan: dict[int, float], k: int, alpha: float):
+    """Grouped function running the greedy cover of guess ``g`` at ``plan[g]``."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = int(pdf["g"].iloc[0])
+        r = plan[g]
+        pdf = pdf.sort_values("cid", kind="stable")
+        centers, steps, _ = greedy_arrays(
+            pdf["cid"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64),
+            pdf["weight"].to_numpy(np.int64), k, (1.0 + 2.0 * alpha) * r, (3.0 + 4.0 * alpha) * r)
+        return pd.DataFrame([(g, i, c, cx, cy, gn, u) for i, ((c, cx, cy), (_, gn, u)) in
+                             enumerate(zip(centers, steps), start=1)],
+                            columns=["g", "step", "cid", "x", "y", "gained", "uncovered_after"])
+
+    return run
+
+
+# Radius guesses tried side by side, one task each, by the in-task solver.
+PARALLEL_GUESSES = 8
+
+
 def _solve_locations_in_task(locs: DataFrame, k: int, z: int, alpha: float,
                              r0: float, rpos: float, skip: int = 0) -> Solution:
-    """Run the guesses in one task over the (few, checked) distinct locations.
+    """Run the guesses over the (few, checked) distinct locations.
 
-    The first ``skip`` guesses are known to fail and only counted.
+    Every guess starts afresh, so the next few guesses run side by side as
+    one task each (the locations are repeated once per guess); the answer
+    is the first guess, in order, that leaves at most ``z`` uncovered --
+    the same answer and guess count as trying them one after another.  The
+    first ``skip`` guesses are known to fail and are only counted.
     """
-    schema = "rank int, cid long, x double, y double, gained long, uncovered_after long, " \
-             "final_radius double, guesses int"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("cid", kind="stable")
-        sol = solve_arrays(pdf["cid"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
-                           pdf["y"].to_numpy(np.float64), pdf["weight"].to_numpy(np.int64),
-                           k, z, alpha, radii=(r0, rpos), skip=skip)
-        return pd.DataFrame([
-            (i, c, cx, cy, g, u, sol.final_radius, sol.guesses)
-            for i, ((c, cx, cy), (_, g, u)) in enumerate(zip(sol.centers, sol.steps), start=1)
-        ], columns=[c.split()[0] for c in schema.split(", ")])
-
-    rows = sorted(
-        locs.select(F.lit(0).alias("_g"), "cid", "x", "y", "weight").groupBy("_g").applyInPandas(run, schema).collect(),
-        key=lambda r: r["rank"],
-    )
-    centers = [(int(r["cid"]), float(r["x"]), float(r["y"])) for r in rows]
-    steps = [(int(r["cid"]), int(r["gained"]), int(r["uncovered_after"])) for r in rows]
-    return Solution(centers, r0, float(rows[0]["final_radius"]), int(rows[0]["guesses"]), steps,
-                    steps[-1][2] if steps else 0)
+    spark = locs.sparkSession
+    width = max(1, min(PARALLEL_GUESSES, spark.sparkContext.defaultParallelism))
+    schema = "g int, step int, cid long, x double, y double, gained long, uncovered_after long"
+    radii = radius_sequence(r0, rpos)
+    index = 0
+    while True:
+        batch = []
+        while len(batch) < width:
+            r = next(radii, None)
+            if r is None:
+                break
+            index += 1
+            if index > skip:
+                batch.append((index, r))
+        if not batch:
+            raise ValueError("the radius cannot grow: every point shares one location")
+        run = _guess_runner(dict(batch), k, alpha)
+
+        ids = F.array(*[F.lit(g) for g, _ in batch])
+        rows = (
+            locs.select(F.explode(ids).alias("g"), "cid", "x", "y", "weight")
+            .repartition(len(batch), "g").groupBy("g").applyInPandas(run, schema).collect()
+        )
+        by_g: dict[int, list] = {}
+        for r in rows:
+            by_g.setdefault(int(r["g"]), []).append(r)
+        for g, r in batch:
+            steps = sorted(by_g.get(g, []), key=lambda row: row["step"])
+            left = steps[-1]["uncovered_after"] if steps else 0
+            if left <= z:
+                centers = [(int(s["cid"]), float(s["x"]), float(s["y"])) for s in steps]
+                gains = [(int(s["cid"]), int(s["gained"]), int(s["uncovered_after"])) for s in steps]
+                return Solution(centers, r0, r, g, gains, int(left))
 
 
 SOLUTION_SCHEMA = (
