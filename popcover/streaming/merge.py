@@ -53,3 +53,11 @@ def run_merge(lines: DataFrame, table: str, checkpoint: str, available_now: bool
 
 def current_buyers(spark: SparkSession, table: str) -> DataFrame:
     return read_version(spark, table, BUYER_SCHEMA)
+
+
+# SQL statement of the merged table after every batch, for checks in DuckDB.
+BUYER_PAIRS_BY_COUNTRY_SQL = """
+SELECT country, product_id, customer_id, min(invoice_date) AS first_bought, max(invoice_date) AS last_bought
+FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL
+GROUP BY country, product_id, customer_id
+"""

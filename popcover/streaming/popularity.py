@@ -107,3 +107,14 @@ def run_weekly_late_cut(lines: DataFrame, out_dir: str, checkpoint: str,
 
 def current_weekly(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_version(spark, os.path.join(out_dir, "weekly"), WEEKLY_SCHEMA)
+
+
+# SQL statement of the final weekly table, for checks in DuckDB.
+WEEKLY_LATE_CUT_SQL = f"""
+SELECT CAST(date_trunc('week', invoice_date) AS DATE) AS week_start, product_id,
+       count(DISTINCT customer_id) AS popularity
+FROM invoice_lines
+WHERE quantity > 0 AND customer_id IS NOT NULL
+  AND loaded_at <= (invoice_date AT TIME ZONE 'UTC') + INTERVAL {LATE_CUT_DAYS} DAY
+GROUP BY 1, 2
+"""
