@@ -592,3 +592,32 @@ def kcenter_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     centers = spark.createDataFrame(rows, "fleet string, rank int, point_id long")
     names = spark.createDataFrame([(f, i) for f, i in code.items()], "fleet string, fcode long")
     return centers.join(names, "fleet").join(obj, "fcode").select("fleet", "rank", "point_id", "objective")
+
+
+DEMAND_SHARDS = 16
+
+
+def demand_coreset_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-round k-center (k = 10, z = 20 weight, L = 16) of the demand cells.
+
+    Round 1 summarises each shard (cell_id modulo 16) by farthest-first
+    traversal with the cells' own demand as weights, so coreset weights sum
+    to the total demand; round 2 solves the coreset with alpha 2.
+    ``uncovered_weight`` is the demand farther than the final removal radius
+    ``(3 + 4 * alpha) * final_radius`` from every center.
+    """
+    k, z, alpha = DEMAND_K, DEMAND_Z, DEMAND_ALPHA
+    pts = _demand_points(spark, data_dir).persist()
+    try:
+        centers, core = coreset_solve(pts, k, z, DEMAND_SHARDS, alpha)
+        rows = sorted(centers.collect(), key=lambda r: r["rank"])
+        core.unpersist()
+        cs = [(r["rank"], r["x"], r["y"]) for r in rows]
+        removal = (3.0 + 4.0 * alpha) * rows[0]["final_radius"]
+        left = ctr.uncovered(pts, cs, removal).agg(F.coalesce(F.sum("weight"), F.lit(0))).collect()[0][0]
+    finally:
+        pts.unpersist()
+    out = [(r["rank"], r["seq"], r["initial_radius"], r["final_radius"], r["guesses"], int(left)) for r in rows]
+    return spark.createDataFrame(
+        out, "rank int, cell_id long, initial_radius double, final_radius double, guesses int, uncovered_weight long"
+    )

@@ -66,3 +66,15 @@ def test_initial_radius_matches_brute_force(spark, sf001):
     row = rides.initial_radius(spark, sf001).collect()[0]
     assert row["radius"] == pytest.approx(want)
     assert row["positive_radius"] == pytest.approx(want_pos)
+
+
+def test_demand_coreset_weights_and_centers(spark, sf001):
+    from pyspark.sql import functions as F
+    cells = rides._demand_points(spark, sf001)
+    core = rides.weighted_coreset(cells, rides.DEMAND_K + rides.DEMAND_Z + 1, rides.DEMAND_SHARDS)
+    assert core.agg(F.sum("weight")).collect()[0][0] == cells.agg(F.sum("weight")).collect()[0][0]
+    out = rides.demand_coreset_kcenter(spark, sf001).collect()
+    ids = {r["cell_id"] for r in cells.select(F.col("seq").alias("cell_id")).collect()}
+    assert 1 <= len(out) <= rides.DEMAND_K and all(r["cell_id"] in ids for r in out)
+    assert [r["rank"] for r in sorted(out, key=lambda r: r["rank"])] == list(range(1, len(out) + 1))
+    assert len({(r["initial_radius"], r["final_radius"], r["guesses"], r["uncovered_weight"]) for r in out}) == 1
