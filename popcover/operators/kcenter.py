@@ -44,9 +44,9 @@ from popcover.functions import geometry as geo
 from popcover.operators import balls
 from popcover.session import cut_lineage
 
-# Largest set of distinct locations solved inside one task, over a boolean
-# within-radius matrix built in blocks (16,000 locations is 256 MB).
-LOCAL_SOLVER_LIMIT = 16_000
+# Largest set of distinct locations solved inside one task, over a
+# bit-packed within-radius matrix built in blocks (32,000 locations is 128 MB).
+LOCAL_SOLVER_LIMIT = 32_000
 # Largest per-guess ball structure (rows of whole-cell and partner pairs)
 # whose greedy steps run inside one task; bigger ones run step by step.
 IN_TASK_STEPS_LIMIT = 3_000_000
@@ -400,33 +400,35 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
     raise ValueError("the radius cannot grow: every point shares one location")
 
 
-_BLOCK = 1024
+_BLOCK = 256
 
 
 def _inside_matrix(x: np.ndarray, y: np.ndarray, radius: float) -> np.ndarray:
-    """Boolean ``n x n`` matrix of pairs within ``radius``, built in row blocks."""
+    """Pairs within ``radius`` as an ``n x ceil(n/8)`` bit-packed matrix,
+    built in row blocks."""
     n = len(x)
-    out = np.empty((n, n), dtype=bool)
+    out = np.empty((n, (n + 7) // 8), dtype=np.uint8)
     for s in range(0, n, _BLOCK):
         dx = x[s:s + _BLOCK, None] - x[None, :]
         dy = y[s:s + _BLOCK, None] - y[None, :]
-        out[s:s + _BLOCK] = np.sqrt(dx * dx + dy * dy) <= radius
+        out[s:s + _BLOCK] = np.packbits(np.sqrt(dx * dx + dy * dy) <= radius, axis=1)
     return out
 
 
 def _rows_times(inside: np.ndarray, rows: np.ndarray, w: np.ndarray) -> np.ndarray:
     """``w[rows] @ inside[rows, :]`` in blocks (exact for integer weights)."""
-    acc = np.zeros(inside.shape[1], dtype=np.float64)
+    n = len(w)
+    acc = np.zeros(n, dtype=np.float64)
     for s in range(0, len(rows), _BLOCK):
         r = rows[s:s + _BLOCK]
-        acc += w[r] @ inside[r, :].astype(np.float64)
+        acc += w[r] @ np.unpackbits(inside[r], axis=1, count=n).astype(np.float64)
     return acc
 
 
 def greedy_arrays(seq, x, y, w, k: int, sel: float, rem: float):
     """One greedy cover on arrays in ``seq`` order.
 
-    Ball weights are computed once from the boolean selection matrix and
+    Ball weights are computed once from the bit-packed selection matrix and
     then lowered as points are covered, so a cover costs about two passes
     over the matrix whatever ``k`` is.  Returns ``(centers, steps, left)``
     like :func:`greedy_cover`.
