@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popcover.sources.invoices import classify_invoice_lines, first_copies, invoice_rejects, typed_invoice_rows

@@ -10,8 +10,6 @@ repeated rows, leaves the table unchanged, and a late row can move
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
