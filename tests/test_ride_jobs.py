@@ -78,3 +78,20 @@ def test_demand_coreset_weights_and_centers(spark, sf001):
     assert 1 <= len(out) <= rides.DEMAND_K and all(r["cell_id"] in ids for r in out)
     assert [r["rank"] for r in sorted(out, key=lambda r: r["rank"])] == list(range(1, len(out) + 1))
     assert len({(r["initial_radius"], r["final_radius"], r["guesses"], r["uncovered_weight"]) for r in out}) == 1
+
+
+def test_per_fleet_run_matches_separate_runs(spark, sf0001):
+    from pyspark.sql import functions as F
+    got = {(r["fleet"], r["rank"]): (r["point_id"], r["objective"]) for r in rides.kcenter_per_fleet(spark, sf0001).collect()}
+    pts = rides._pickup_points(spark, sf0001).filter(F.col("fleet").isNotNull())
+    fleets = [r["fleet"] for r in pts.groupBy("fleet").count().filter(F.col("count") > rides.FLEET_Z).collect()]
+    want = {}
+    for f in fleets:
+        rows, obj, _ = rides.coreset_kcenter(pts.filter(F.col("fleet") == f), rides.FLEET_K, rides.FLEET_Z,
+                                             rides.FLEET_SHARDS)
+        for r in rows:
+            want[(f, r["rank"])] = (r["seq"], obj)
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key][0] == want[key][0]
+        assert got[key][1] == pytest.approx(want[key][1], rel=1e-12)
