@@ -371,10 +371,11 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
 
     ``prune`` first tests each guess with the exact, cheap bound of
     :func:`_hopeless` and skips the greedy steps of guesses that cannot
-    succeed (they still count as guesses).  When
-    there are at most ``dense_limit`` distinct locations (checked with one
-    aggregate), the guesses run in one task over a dense distance matrix
-    of the locations instead.
+    succeed (they still count as guesses).  When there are at most
+    ``dense_limit`` distinct locations (checked with one aggregate), each
+    remaining guess runs as one task over a bit-packed within-radius matrix
+    of the locations, several guesses side by side; above the limit every
+    guess builds its ball structure with Spark joins.
     """
     check_parameters(k, z, alpha)
     locs = cut_lineage(locations(points))
