@@ -15,11 +15,24 @@ from pyspark.sql import functions as F
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(path, wholetext=True).select(*whole_file_columns())
+
+
+def split_file_lines(files: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows of whole files ``(file_name, *keep, value)`` cut into numbered lines.
+
+    Works on batch and streaming frames alike (it is a stateless explode).
+    """
+    return _lines(files, keep)
+
+
+def whole_file_columns():
+    """Columns of a whole-text read: file path, modification time, content."""
+    return [
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value"),
-    )
+    ]
 
 
 def _lines(files: DataFrame, keep: list[str]) -> DataFrame:

@@ -14,7 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
 from popcover.sources.invoices import classify_invoice_lines, first_copies, invoice_rejects, typed_invoice_rows
+from popcover.sources.landed import split_file_lines, whole_file_columns
 from popcover.sources.traces import classify_trace_lines, trace_points, trace_rejects
 from popcover.streaming.sinks import read_batches, write_batch
 
@@ -32,14 +35,7 @@ def _file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch
     )
 
 
-def ingest_invoice_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting landed invoice files into ``out_dir/{typed,rejects,registry}``.
-
-    Each file name is read once, from its earliest copy: copies inside a
-    batch are reduced to the earliest ``received_at``, and names already in
-    the registry of earlier batches are skipped.
-    """
+def _invoice_batch(out_dir: str):
     typed_t, rej_t, reg_t = (os.path.join(out_dir, n) for n in ("typed", "rejects", "registry"))
 
     def batch(lines: DataFrame, batch_id: int) -> None:
@@ -53,14 +49,42 @@ def ingest_invoice_files(spark: SparkSession, landing: str, out_dir: str, checkp
         finally:
             staged.unpersist()
 
-    writer = _file_stream(spark, landing, INVOICE_FILE_SCHEMA, files_per_batch).writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(batch)
+    return batch
+
+
+def _start(stream: DataFrame, batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def ingest_trace_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting GPS trace files into ``out_dir/{points,rejects}``."""
+def ingest_invoice_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting landed invoice line rows into ``out_dir/{typed,rejects,registry}``.
+
+    The landing folder holds Parquet files of ``(file_name, line_no,
+    received_at, line)``.  Each file name is read once, from its earliest
+    copy: copies inside a batch are reduced to the earliest ``received_at``,
+    and names already in the registry of earlier batches are skipped.
+    """
+    stream = _file_stream(spark, landing, INVOICE_FILE_SCHEMA, files_per_batch)
+    return _start(stream, _invoice_batch(out_dir), checkpoint, available_now)
+
+
+def ingest_invoice_text_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """The same ingestion from landed CSV text files.
+
+    Each file is read whole and cut into numbered lines; its modification
+    time stands for ``received_at``.
+    """
+    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .text(landing, wholetext=True).select(*whole_file_columns()))
+    lines = split_file_lines(files, ["modified_at"]).select(
+        "file_name", "line_no", F.col("modified_at").alias("received_at"), "line")
+    return _start(lines, _invoice_batch(out_dir), checkpoint, available_now)
+
+
+def _trace_batch(out_dir: str):
     pts_t, rej_t = (os.path.join(out_dir, n) for n in ("points", "rejects"))
 
     def batch(lines: DataFrame, batch_id: int) -> None:
@@ -71,9 +95,22 @@ def ingest_trace_files(spark: SparkSession, landing: str, out_dir: str, checkpoi
         finally:
             staged.unpersist()
 
-    writer = _file_stream(spark, landing, TRACE_FILE_SCHEMA, files_per_batch).writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(batch)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return batch
+
+
+def ingest_trace_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting GPS trace line rows into ``out_dir/{points,rejects}``."""
+    stream = _file_stream(spark, landing, TRACE_FILE_SCHEMA, files_per_batch)
+    return _start(stream, _trace_batch(out_dir), checkpoint, available_now)
+
+
+def ingest_trace_text_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """The same ingestion from landed GPS trace text files."""
+    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .text(landing, wholetext=True).select(*whole_file_columns()))
+    return _start(split_file_lines(files, []), _trace_batch(out_dir), checkpoint, available_now)
 
 
 TYPED_SCHEMA = (

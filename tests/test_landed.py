@@ -36,3 +36,19 @@ def test_invoice_files_read_and_parse(spark):
     typed = parse_invoice_files(read_landed_invoice_files(spark, d)).collect()
     assert [(r["line_no"], r["product_id"], r["quantity"], r["customer_id"]) for r in typed] == [
         (2, "84029E", 6, 17850)]
+
+
+def test_text_file_stream_matches_batch_read(spark):
+    from popcover.streaming import files
+    d = tempfile.mkdtemp(prefix="landed-stream-")
+    land = os.path.join(d, "landing")
+    os.makedirs(land)
+    # Made-up invoice files, one with a bad line.
+    write(land, "a.csv", "5001,1,A,2,2025-01-03 07:28:00,1.00,7,Arvenia\n5002,2,B,six,2025-01-03 07:28:00,1.00,7,Arvenia\n")
+    write(land, "b.csv", "5003,3,C,1,2025-01-04 07:28:00,2.00,,Faroda\r\n")
+    out = os.path.join(d, "out")
+    files.ingest_invoice_text_files(spark, land, out, os.path.join(d, "ck")).awaitTermination()
+    got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["quantity"]) for r in files.read_typed(spark, out).collect())
+    want = sorted((os.path.basename(r["file_name"]), r["line_no"], r["quantity"])
+                  for r in parse_invoice_files(read_landed_invoice_files(spark, land)).collect())
+    assert got == want == [("a.csv", 1, 2), ("b.csv", 1, 1)]
