@@ -118,3 +118,14 @@ def judge(docs: DataFrame, weights: list[float], text_col: str = "text", min_sco
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
             .drop("_words", "_one", "_two", "_four", "_lines", "_sorted", "_twice"))
+
+
+def only_kept(judged: DataFrame) -> DataFrame:
+    """The rows that ``judge`` keeps.
+
+    A row number that the filter reads stops the optimiser from moving the
+    filter below the statistics, where it would compute each of them again
+    for every use.
+    """
+    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("_row") >= 0)).drop("_row")
