@@ -13,11 +13,11 @@ articles share stays.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from popcover.session import cut_lineage
 
 #: A subtree on this many different pages of one host belongs to its template.
 TEMPLATE_PAGES = 3
+PAGES_AT_ONCE = 64
 
 #: Elements that never hold article text.
 OUTSIDE = frozenset("head nav footer aside form script style noscript template iframe object svg canvas "
@@ -144,23 +145,38 @@ def url_host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
+def _per_page(pages: DataFrame, read: Callable[..., object], column: str, kind: str, arrow_kind: pa.DataType) -> DataFrame:
+    """``pages`` with ``read(_html, _template)`` in place of these two columns.
+
+    A few pages at a time are held as Python objects, whatever a batch holds.
+    """
+    kept = [c for c in pages.columns if c not in ("_html", "_template")]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, PAGES_AT_ONCE) for i in range(0, batch.num_rows, PAGES_AT_ONCE)):
+                values = [read(*x) for x in zip(part.column("_html").to_pylist(), part.column("_template").to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(values, arrow_kind)], [*kept, column])
+
+    return pages.mapInArrow(rows, f"{pages.select(*kept)._jdf.schema().toDDL()}, `{column}` {kind}")
+
+
 def page_subtrees(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id, host, page, subtree)``: the subtrees of each page, once each.
 
     ``page`` is a hash of the page's article text, so that copies of a page
     can be counted as one.
     """
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, host, html in zip(batch["id"], batch["host"], batch["html"]):
-                page = parse(html)
-                own = blake2b(main_text(page, set()).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-                rows.append((key, host, int.from_bytes(own, "big", signed=True), sorted({s[0] for s in page.subtrees})))
-            yield pd.DataFrame(rows, columns=["id", "host", "page", "subtrees"])
+    def hashed(html: str | None, _: None) -> dict[str, object]:
+        page = parse(html)
+        own = blake2b(main_text(page, set()).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        return {"page": int.from_bytes(own, "big", signed=True), "subtrees": sorted({s[0] for s in page.subtrees})}
 
-    keyed = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    return keyed.mapInPandas(hashed, f"id {keyed.schema['id'].dataType.simpleString()}, host string, page long, subtrees array<long>")
+    keyed = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("_html"),
+                         F.lit(None).cast("array<long>").alias("_template"))
+    found = _per_page(keyed, hashed, "_found", "struct<page:bigint,subtrees:array<bigint>>",
+                      pa.struct([("page", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
+    return found.select("id", "host", "_found.page", "_found.subtrees")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -178,11 +194,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                  .where(F.col("pages") >= min_pages).select("host", "subtree"))
     gone = each.join(templates, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("_template"))
 
-    @F.pandas_udf("string")
-    def text(htmls: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(parse(h), set(() if t is None else t)) for h, t in zip(htmls, template)], dtype=object)
-
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     joined = pages.select(*kept, F.col(html_col).alias("_html")).join(
-        gone.withColumnRenamed("id", "_id"), F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return joined.select(*kept, text("_html", "_template").alias(text_col))
+        gone.withColumnRenamed("id", "_id"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+    return _per_page(joined, lambda html, template: main_text(parse(html), set(template or ())), text_col, "string", pa.string())
