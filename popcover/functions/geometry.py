@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Center lists longer than this are not compiled into expressions; such
-# sets must go through a join instead (see popcover.operators.balls).
-MAX_INLINE_CENTERS = 4096
+# Up to this many centers, each is an expression of its own, which compiles to
+# fast code; longer sets are held in literal arrays that one expression walks.
+MAX_INLINE_CENTERS = 256
 
 
 def coord(point: Column, i: int) -> Column:
@@ -65,15 +65,16 @@ def point_problem(point: Column) -> Column:
 def _check_centers(centers: Sequence[tuple]) -> None:
     if len(centers) == 0:
         raise ValueError("the center set is empty")
-    if len(centers) > MAX_INLINE_CENTERS:
-        raise ValueError(
-            f"{len(centers)} centers exceed the inline limit of {MAX_INLINE_CENTERS}"
-        )
 
 
 def center_distances(x: Column, y: Column, centers: Sequence[tuple]) -> Column:
     """``array<struct<distance, rank>>``: distance to each ``(rank, cx, cy)``."""
     _check_centers(centers)
+    if len(centers) > MAX_INLINE_CENTERS:
+        ranks, xs, ys = (F.split(F.lit(",".join(map(repr, map(kind, column)))), ",").cast(f"array<{name}>")
+                         for column, kind, name in zip(zip(*centers), (int, float, float), ("int", "double", "double")))
+        return F.transform(ranks, lambda rank, i: F.struct(
+            distance_2d(x, y, F.get(xs, i), F.get(ys, i)).alias("distance"), rank.alias("rank")))
     return F.array(*[
         F.struct(
             distance_2d(x, y, F.lit(float(cx)), F.lit(float(cy))).alias("distance"),
@@ -94,6 +95,8 @@ def min_center_distance(x: Column, y: Column, centers: Sequence[tuple]) -> Colum
     if len(centers) == 1:
         (_, cx, cy), = centers
         return distance_2d(x, y, F.lit(float(cx)), F.lit(float(cy)))
+    if len(centers) > MAX_INLINE_CENTERS:
+        return nearest_center(x, y, centers)["distance"]
     return F.least(*[
         distance_2d(x, y, F.lit(float(cx)), F.lit(float(cy))) for _, cx, cy in centers
     ])

@@ -59,9 +59,9 @@ def to_optional_id(text: Column) -> Column:
 
 
 def to_decimal(text: Column) -> Column:
-    """A plain decimal number as a double, else null."""
-    t = trim_spaces(text)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    """A plain decimal number as a finite double, else null."""
+    value = trim_spaces(text).try_cast("double")
+    return F.when(trim_spaces(text).rlike(DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def to_date_time(text: Column) -> Column:

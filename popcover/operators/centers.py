@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 
 from popcover.functions import geometry as geo
 
+#: A center set is sent to every task, so its size is checked.
+MAX_CENTERS = 100_000
+
 
 def load_center_set(center_sets: DataFrame, set_id: int) -> list[tuple[int, float, float]]:
     """``[(rank, x, y), ...]`` of one center set, in rank order.
 
-    Raises ``ValueError`` for an empty set, a set above the inline limit, or
+    Raises ``ValueError`` for an empty set, a set above ``MAX_CENTERS``, or
     a point that is not two finite values.
     """
     rows = (
         center_sets.filter(F.col("set_id") == set_id)
         .select("rank", "point", geo.is_usable_point(F.col("point")).alias("ok"))
         .dropDuplicates(["rank"])
-        .limit(geo.MAX_INLINE_CENTERS + 1)
+        .limit(MAX_CENTERS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"center set {set_id} is empty")
-    if len(rows) > geo.MAX_INLINE_CENTERS:
-        raise ValueError(f"center set {set_id} has more than {geo.MAX_INLINE_CENTERS} centers")
+    if len(rows) > MAX_CENTERS:
+        raise ValueError(f"center set {set_id} has more than {MAX_CENTERS} centers")
     bad = [r["rank"] for r in rows if not r["ok"]]
     if bad:
         raise ValueError(f"center set {set_id} has unusable points at ranks {bad}")

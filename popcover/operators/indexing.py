@@ -17,9 +17,9 @@ from popcover.session import cut_lineage
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
-def with_position(df: DataFrame, order: list[Column], position_col: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``position_col``: the 1-based place of each row in ``order``.
+def _numbered(df: DataFrame, order: list[Column], position_col: str,
+              partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``position_col``, the 1-based place of each row as ``bigint``.
 
     ``order`` must be a total order (no two rows equal on it), so that the
     numbering is the same however the rows are split.
@@ -40,11 +40,18 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
                           (part + 1).cast("int"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    return tagged.withColumn(position_col, (offset + local + 1).cast("int")).drop("_mid")
+    return tagged.withColumn(position_col, offset + local + 1).drop("_mid")
+
+
+def with_position(df: DataFrame, order: list[Column], position_col: str = "position",
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``position_col``: the 1-based ``int`` place in ``order``, for
+    listings of at most 2,147,483,647 rows."""
+    return _numbered(df, order, position_col, partitions).withColumn(position_col, F.col(position_col).cast("int"))
 
 
 def with_row_index(df: DataFrame, order: list[Column], index_col: str = "n",
                    partitions: int | None = None) -> DataFrame:
     """``df`` plus a 0-based ``bigint`` index in ``order``."""
-    out = with_position(df, order, "_pos1", partitions)
-    return out.withColumn(index_col, (F.col("_pos1") - 1).cast("bigint")).drop("_pos1")
+    out = _numbered(df, order, "_pos1", partitions)
+    return out.withColumn(index_col, F.col("_pos1") - 1).drop("_pos1")

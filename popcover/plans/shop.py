@@ -16,7 +16,7 @@ from popcover.operators import quality
 from popcover.session import scratch_path
 from popcover.sources.invoices import (
     classify_invoice_lines, first_copies, invoice_file_rejects, invoice_rejects,
-    parse_invoice_files, typed_invoice_rows,
+    typed_invoice_rows, write_invoice_tables,
 )
 from popcover.sources.tables import read_table
 
@@ -134,9 +134,12 @@ def write_popularity_by_country(popularity: DataFrame, path: str) -> None:
 
     The rows are written as the aggregate leaves them, hash-partitioned on
     ``(country, product_id)``, so a country holding most rows is still
-    written by every task instead of one.
+    written by every task instead of one.  Folders are named by
+    ``country_key``, the country after a colon: as a folder name, an empty
+    country would be read back as null.
     """
-    popularity.write.mode("overwrite").partitionBy("country").parquet(path)
+    keyed = popularity.withColumn("country_key", F.concat(F.lit(":"), "country"))
+    keyed.write.mode("overwrite").partitionBy("country_key").parquet(path)
 
 
 def product_popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +149,7 @@ def product_popularity_by_country(spark: SparkSession, data_dir: str) -> DataFra
     result = pop.popularity_by_country(_lines(spark, data_dir))
     write_popularity_by_country(result, path)
     stored = (
-        spark.read.schema("product_id string, popularity bigint, country string")
+        spark.read.schema("country string, product_id string, popularity bigint, country_key string")
         .option("basePath", path).parquet(path)
     )
     return stored.select("country", "product_id", "popularity")
@@ -320,8 +323,11 @@ SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL
 
 
 def parse_invoice_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed invoice rows from the landed files, each file read once."""
-    return parse_invoice_files(read_table(spark, data_dir, "invoice_files"))
+    """Typed invoice rows from the landed files, each file read once, read back
+    from the stored table; the other lines go to a reject table beside it."""
+    folder = scratch_path(spark, "parse_invoice_files")
+    write_invoice_tables(read_table(spark, data_dir, "invoice_files"), f"{folder}/typed", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/typed")
 
 
 def invoice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

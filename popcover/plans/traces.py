@@ -9,6 +9,8 @@ the number defines "first", "earliest" and the shard ``n mod L``.
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,14 @@ from pyspark.sql import functions as F
 from popcover.operators import centers as ctr, kcenter
 from popcover.operators.indexing import with_row_index
 from popcover.plans.rides import weighted_coreset
-from popcover.session import list_subdirs, scratch_path
+from popcover.session import checkpoint_root, list_subdirs, path_exists, scratch_path
 from popcover.sources.tables import read_table
 from popcover.sources.traces import (
-    classify_trace_lines, parse_trace_files, trace_file_rejects, trace_points, trace_rejects,
+    classify_trace_lines, trace_file_rejects, trace_points, trace_rejects, write_trace_tables,
 )
 
 REPORT_K, REPORT_Z, REPORT_SHARDS = 8, 50, 16
+SHARDS_AT_ONCE = 8
 
 _TRACE_SPLIT = r"""
 WITH split AS (
@@ -46,8 +49,11 @@ PICKUP_LINE_REJECTS_SQL = _TRACE_SPLIT + (
 
 
 def parse_pickup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points of the well-formed GPS trace lines."""
-    return parse_trace_files(read_table(spark, data_dir, "pickup_files"))
+    """Points of the well-formed GPS trace lines, read back from the stored
+    point table; the other lines go to a reject table beside it."""
+    folder = scratch_path(spark, "parse_pickup_files")
+    write_trace_tables(read_table(spark, data_dir, "pickup_files"), f"{folder}/points", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/points")
 
 
 def pickup_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,28 +115,45 @@ def direct_kcenter_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                     scratch_path(spark, "direct_kcenter_report"))
 
 
+def finished_shards(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of each shard's coreset that was written to its end."""
+    tries = [f"{path}/{shard}/{run}" for shard in list_subdirs(spark, path) for run in list_subdirs(spark, f"{path}/{shard}")]
+    return {int(t.split("/")[-2]): t for t in sorted(tries) if path_exists(spark, f"{t}/_SUCCESS")}
+
+
 def stored_coreset(points: DataFrame, size: int, shards: int, path: str) -> DataFrame:
-    """Per-shard coresets kept under ``path`` (partitioned by shard).
+    """Per-shard coresets kept under ``path``, one folder per shard and try.
 
-    Shards already stored there -- from an earlier, interrupted run of the
-    same job -- are read back instead of recomputed; only the missing
-    shards are traversed and appended.
+    Each shard is stored on its own as soon as it is done.  Shards finished
+    by an earlier, interrupted run of the same job are read back; only the
+    missing ones are traversed, a few at a time.
     """
     spark = points.sparkSession
-    done = sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, path) if d.startswith("shard="))
-    todo = points.filter(~F.pmod(F.col("seq"), F.lit(shards)).isin(done)) if done else points
-    if len(done) < shards:
-        fresh = weighted_coreset(todo, size, shards)
-        fresh.write.mode("append").partitionBy("shard").parquet(path)
-    return spark.read.schema("rank int, seq long, x double, y double, weight long, shard int").parquet(path)
+    run = uuid.uuid4().hex
+
+    def store(shard: int) -> None:
+        own = points.filter(F.pmod(F.col("seq"), F.lit(shards)) == shard)
+        weighted_coreset(own, size, shards).write.parquet(f"{path}/{shard}/{run}")
+
+    missing = sorted(set(range(shards)) - set(finished_shards(spark, path)))
+    with ThreadPoolExecutor(SHARDS_AT_ONCE) as pool:
+        list(pool.map(store, missing))
+    return spark.read.schema("rank int, seq long, x double, y double, weight long, shard int").parquet(
+        *finished_shards(spark, path).values())
+
+
+def coreset_folder(lines: DataFrame, size: int, shards: int) -> str:
+    """Where the coreset of exactly these lines is kept between runs."""
+    count, mark = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "line_no", "line"))).first()
+    return os.path.join(checkpoint_root(lines.sparkSession), "coresets", f"{count}-{(mark or 0) % (1 << 64):016x}-{size}-{shards}")
 
 
 def coreset_report_from_lines(lines: DataFrame, out_dir: str, k: int = REPORT_K, z: int = REPORT_Z,
                               shards: int = REPORT_SHARDS) -> DataFrame:
     """Two-round k-center over all valid trace points.
 
-    Round 1 keeps each shard's weighted coreset under ``out_dir/coreset``;
-    round 2 solves the coreset (ordered by shard, then choice) with
+    Round 1 keeps each shard's weighted coreset in the checkpoint folder,
+    where a restarted run over the same lines finds it; round 2 solves the coreset (ordered by shard, then choice) with
     alpha 2; the centers are scored on every valid point.
     """
     spark = lines.sparkSession
@@ -139,7 +162,7 @@ def coreset_report_from_lines(lines: DataFrame, out_dir: str, k: int = REPORT_K,
     pts = numbered_points(lines, os.path.join(out_dir, "rejects"))
     n = pts.count()
     _check(k, z, n)
-    core = stored_coreset(pts.select("seq", "x", "y"), k + z + 1, shards, os.path.join(out_dir, "coreset"))
+    core = stored_coreset(pts.select("seq", "x", "y"), k + z + 1, shards, coreset_folder(lines, k + z + 1, shards))
     total = core.agg(F.sum("weight")).collect()[0][0]
     if int(total or 0) != n:
         raise RuntimeError(f"coreset weights sum to {total}, not to the {n} points")

@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or keep progress write under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  The folder is read from the
-session, never invented here, so a job on a cluster never falls back to a
-machine-local path.
+session; only a single-machine session without the setting gets a folder of
+its own, so a job on a cluster never falls back to a machine-local path.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ def trace_line_reason(fields: Column, values: Column) -> Column:
 def classify_trace_lines(lines: DataFrame) -> DataFrame:
     """Split and convert each line; attach ``reason`` (null for a point)."""
     fields = text.split_fields(F.col("line"))
-    # Only finite numbers survive: the pattern refuses NaN and infinity text.
+    # Only finite numbers survive: NaN, infinity and numbers too large for a double give null.
     values = F.transform(F.col("_f"), lambda v: text.to_decimal(v))
     return (
         lines.withColumn("_f", fields)

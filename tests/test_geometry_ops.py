@@ -86,3 +86,13 @@ def test_positions_match_a_sort(spark):
     pos = [r["pos"] for r in with_position(df, [F.col("k")], "pos", partitions=5).orderBy("pos").collect()]
     assert got == sorted(got) and pos == list(range(1, 1001))
     assert math.isclose(len(set(got)), 1000)
+
+
+def test_nearest_of_five_thousand_centers(spark):
+    rng = np.random.default_rng(8)
+    centers = [(i + 1, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(0, 9, (5000, 2)).round(2))]
+    points = rng.uniform(0, 9, (60, 2)).round(2)
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "point_id long, x double, y double")
+    got = {r["point_id"]: r["center_rank"] for r in ctr.nearest_centers(df, centers).collect()}
+    at = np.array([c[1:] for c in centers])
+    assert got == {i: int(np.sqrt(((at - p) ** 2).sum(axis=1)).argmin()) + 1 for i, p in enumerate(points)}

@@ -10,20 +10,33 @@ from pyspark.sql import functions as F
 from popcover.operators import kcenter
 from popcover.plans.rides import coreset_solve
 
-# Three tight clusters at (1,1), (4,1) and (1,4), then three stray points.
-FIFTEEN = [
-    (1.0, 1.0), (1.1, 1.1), (0.9, 0.9), (1.0, 0.9),
-    (4.0, 1.0), (4.1, 1.1), (3.9, 0.9), (4.0, 0.9),
-    (1.0, 4.0), (1.1, 4.1), (0.9, 3.9), (1.0, 3.9),
-    (2.0, 2.0), (2.2, 2.0), (4.0, 4.0),
-]
-# Clusters at (1,1), (10,1) and (1,10), two near points and two far outliers.
-SIXTEEN = [
-    (1.0, 1.0), (1.1, 1.1), (0.9, 0.9), (1.0, 0.9),
-    (10.0, 1.0), (10.1, 1.1), (9.9, 0.9), (10.0, 0.9),
-    (1.0, 10.0), (1.1, 10.1), (0.9, 9.9), (1.0, 9.9),
-    (2.0, 2.0), (2.2, 2.0), (50.0, 50.0), (-50.0, -50.0),
+# Made-up depots: three streets of delivery stops, two stops between them and one far away.
+STREETS = [
+    (0.0, 0.0), (0.3, 0.0), (0.6, 0.1), (0.2, 0.4), (7.0, 0.5), (7.2, 0.9), (6.7, 0.6), (7.1, 0.2),
+    (3.0, 6.0), (3.4, 6.1), (2.8, 5.7), (3.1, 6.5), (3.5, 2.0), (4.1, 2.2), (9.5, 8.0),
 ]
+# Made-up stops along a line, with two far stops and a repeated one.
+LINE = [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (8.0, 0.0), (9.0, 0.0), (9.0, 0.0), (40.0, 0.0), (-30.0, 0.0)]
+
+
+def naive_solve(pts, weights, k, z, alpha):
+    """The solver's rule, point by point: first and final radius, guesses and centers."""
+    def first_radius(some):
+        return min(math.dist(p, q) for i, p in enumerate(some) for q in some[:i]) / 2
+
+    start = radius = first_radius(pts[:k + z + 1])
+    guesses = 0
+    while True:
+        guesses += 1
+        left, centers = set(range(len(pts))), []
+        while len(centers) < k and sum(weights[i] for i in left) > 0:
+            ball = [sum(weights[j] for j in left if math.dist(p, pts[j]) <= (1 + 2 * alpha) * radius) for p in pts]
+            best = ball.index(max(ball))
+            centers.append(best)
+            left = {j for j in left if math.dist(pts[best], pts[j]) > (3 + 4 * alpha) * radius}
+        if sum(weights[i] for i in left) <= z:
+            return start, radius, guesses, centers
+        radius = 2 * radius or first_radius(list(dict.fromkeys(pts))[:k + z + 1])
 
 
 def frame(spark, pts, weights=None):
@@ -37,16 +50,12 @@ def arrays(pts, weights=None):
     return np.arange(len(pts)), a[:, 0], a[:, 1], w
 
 
-DIRECT_CASES = [
-    (3, 0.05, 0.05, 1, [0, 4, 8], math.sqrt(0.02)),
-    (1, 0.05, 0.8, 5, [0, 4, 8], math.sqrt(2.44)),
-    (0, 0.05, 1.6, 6, [0], math.sqrt(18.0)),
-]
+DIRECT_CASES = [(z, *naive_solve(STREETS, [1] * len(STREETS), 3, z, 0.0)) for z in (3, 1, 0)]
 
 
-@pytest.mark.parametrize("z,r0,rf,guesses,ids,_obj", DIRECT_CASES)
-def test_direct_solver_in_memory(z, r0, rf, guesses, ids, _obj):
-    sol = kcenter.solve_arrays(*arrays(FIFTEEN), 3, z, 0.0)
+@pytest.mark.parametrize("z,r0,rf,guesses,ids", DIRECT_CASES)
+def test_direct_solver_in_memory(z, r0, rf, guesses, ids):
+    sol = kcenter.solve_arrays(*arrays(STREETS), 3, z, 0.0)
     assert [c[0] for c in sol.centers] == ids
     assert sol.initial_radius == pytest.approx(r0, abs=1e-12)
     assert sol.final_radius == pytest.approx(rf, rel=1e-9)
@@ -58,8 +67,8 @@ SPARK_CASES = [(10_000, 10_000, c) for c in DIRECT_CASES] + [(0, 10_000, DIRECT_
 
 @pytest.mark.parametrize("dense_limit,in_task_limit,case", SPARK_CASES)
 def test_direct_solver_on_spark(spark, dense_limit, in_task_limit, case):
-    z, r0, rf, guesses, ids, _obj = case
-    sol = kcenter.solve(frame(spark, FIFTEEN), 3, z, 0.0, dense_limit=dense_limit, in_task_limit=in_task_limit)
+    z, r0, rf, guesses, ids = case
+    sol = kcenter.solve(frame(spark, STREETS), 3, z, 0.0, dense_limit=dense_limit, in_task_limit=in_task_limit)
     assert [c[0] for c in sol.centers] == ids
     assert sol.final_radius == pytest.approx(rf, rel=1e-9)
     assert sol.guesses == guesses
@@ -95,16 +104,16 @@ def test_parameters_are_checked():
 
 
 def test_two_round_solver_on_hand_traced_points(spark):
-    pts = frame(spark, SIXTEEN).drop("weight")
-    centers, core = coreset_solve(pts, 3, 2, 1)
+    # From stop 0 the farthest is 40, then -30, then the earlier 9, then 2 and at last 8 (ties: first).
+    centers, core = coreset_solve(frame(spark, LINE).drop("weight"), 2, 2, 1)
     core_rows = sorted(core.collect(), key=lambda r: r["rank"])
-    assert [r["seq"] for r in core_rows] == [0, 15, 14, 5, 9, 13]
-    assert [r["weight"] for r in core_rows] == [4, 1, 1, 4, 4, 2]
+    assert [r["seq"] for r in core_rows] == [0, 6, 7, 4, 2]
+    assert [r["weight"] for r in core_rows] == [2, 1, 1, 3, 1]
+    picked = [LINE[r["seq"]] for r in core_rows]
+    r0, rf, guesses, ids = naive_solve(picked, [2, 1, 1, 3, 1], 2, 2, 2.0)
     rows = sorted(centers.collect(), key=lambda r: r["rank"])
-    assert [r["seq"] for r in rows] == [0, 5, 9]
-    assert rows[0]["initial_radius"] == pytest.approx(math.sqrt(2.44) / 2)
-    assert rows[0]["final_radius"] == pytest.approx(math.sqrt(2.44) / 2)
-    assert rows[0]["guesses"] == 1
+    assert [r["seq"] for r in rows] == [core_rows[i]["seq"] for i in ids]
+    assert [rows[0][c] for c in ("initial_radius", "final_radius", "guesses")] == [r0, rf, guesses]
 
 
 def random_points(seed, n=300):
@@ -139,8 +148,8 @@ def test_pruning_does_not_change_the_answer(spark):
 
 
 def test_greedy_cover_steps_report_gains(spark):
-    locs = kcenter.locations(frame(spark, FIFTEEN))
+    locs = kcenter.locations(frame(spark, STREETS))
     centers, steps, left = kcenter.greedy_cover(locs, 3, 0.8, 0.0)
+    # Each street of four is one ball; the stops between them and the far one stay.
     assert [c[0] for c in centers] == [0, 4, 8]
-    assert steps[0][1] == 4 and left == steps[-1][2]
-    assert sum(g for _, g, _ in steps) + left <= 15 + 2
+    assert steps[0][1] == 4 and left == steps[-1][2] == 3

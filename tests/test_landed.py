@@ -32,10 +32,10 @@ def test_invoice_files_read_and_parse(spark):
     d = tempfile.mkdtemp(prefix="landed-")
     # A made-up invoice file with a header line.
     write(d, "inv.csv", "transaction,product,description,qty,date,price,customer,country\n"
-                        "5001,84029E,JAM SET,6,2025-01-03 07:28:00,3.39,17850,Arvenia\n")
+                        "5001,K-77,OAK STOOL,11,2025-01-03 07:28:00,24.80,4096,Arvenia\n")
     typed = parse_invoice_files(read_landed_invoice_files(spark, d)).collect()
     assert [(r["line_no"], r["product_id"], r["quantity"], r["customer_id"]) for r in typed] == [
-        (2, "84029E", 6, 17850)]
+        (2, "K-77", 11, 4096)]
 
 
 def test_text_file_stream_matches_batch_read(spark):

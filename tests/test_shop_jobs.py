@@ -37,3 +37,10 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_tables(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_an_empty_country_stays_empty_in_the_stored_table(spark, tmp_path):
+    rows = spark.createDataFrame([("", "P1", 2), ("a/b=c ", "P1", 1)], "country string, product_id string, popularity long")
+    shop.write_popularity_by_country(rows, f"{tmp_path}/by_country")
+    stored = spark.read.parquet(f"{tmp_path}/by_country").select("country", "popularity").collect()
+    assert sorted(map(tuple, stored)) == [("", 2), ("a/b=c ", 1)]

@@ -1,20 +1,19 @@
 """Farthest-first traversal: hand-traced order and weights, both executions."""
 
-import numpy as np
 import pytest
 
 from popcover.operators import traversal
-from tests.test_kcenter import SIXTEEN, frame, random_points
+from tests.test_kcenter import LINE, frame, random_points
 
 
 @pytest.mark.parametrize("local_limit", [10 ** 6, 0])
 def test_order_and_weights(spark, local_limit):
-    pts = frame(spark, SIXTEEN).drop("weight")
-    rows = sorted(traversal.farthest_first(pts, 6, local_limit=local_limit).collect(), key=lambda r: r["rank"])
-    assert [r["seq"] for r in rows] == [0, 15, 14, 5, 9, 13]
-    assert [r["weight"] for r in rows] == [4, 1, 1, 4, 4, 2]
+    pts = frame(spark, LINE).drop("weight")
+    rows = sorted(traversal.farthest_first(pts, 5, local_limit=local_limit).collect(), key=lambda r: r["rank"])
+    assert [r["seq"] for r in rows] == [0, 6, 7, 4, 2]
+    assert [r["weight"] for r in rows] == [2, 1, 1, 3, 1]
     assert rows[0]["distance"] is None
-    assert rows[1]["distance"] == pytest.approx(float(np.hypot(51.0, 51.0)))
+    assert rows[1]["distance"] == pytest.approx(40.0)
 
 
 def test_stops_when_every_point_is_chosen(spark):
