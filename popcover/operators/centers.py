@@ -140,12 +140,12 @@ def utc_hour(ts) -> "F.Column":
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
 
 
-def daily_coverage(points: DataFrame, centers, radius: float, ts_col: str = "recorded_at") -> DataFrame:
-    """Per UTC day: pickups, those within ``radius`` of a center, and the share."""
+def daily_coverage(points: DataFrame, centers, radius: float, ts_col: str = "recorded_at", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per UTC day, and per value of ``by``: pickups, those within ``radius`` of a center, and the share."""
     p = _xy(points)
     cov = geo.within_any(F.col("x"), F.col("y"), centers, radius)
     return (
-        p.groupBy(utc_day(F.col(ts_col)).alias("day"))
+        p.groupBy(*by, utc_day(F.col(ts_col)).alias("day"))
         .agg(F.count(F.lit(1)).alias("pickups"), F.sum(F.when(cov, 1).otherwise(0)).cast("bigint").alias("covered"))
         .withColumn("share", F.col("covered") / F.col("pickups"))
     )

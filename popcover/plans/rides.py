@@ -245,6 +245,16 @@ def daily_center_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr.daily_coverage(clean(spark, data_dir), center_set(spark, data_dir, RADIUS_SET), COVERAGE_RADIUS)
 
 
+FLEET_DAILY_COVERAGE_SQL = (DAILY_CENTER_COVERAGE_SQL.replace("SELECT CAST", "SELECT fleet, CAST", 1)
+                            .replace("GROUP BY 1", "WHERE fleet IS NOT NULL GROUP BY 1, 2"))
+
+
+def fleet_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``daily_center_coverage``, for each fleet's own pickups."""
+    pickups = clean(spark, data_dir).where(F.col("fleet").isNotNull())
+    return ctr.daily_coverage(pickups, center_set(spark, data_dir, RADIUS_SET), COVERAGE_RADIUS, by=("fleet",))
+
+
 def approx_nearest_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the distance to the nearest depot of set 5."""
     return ctr.distance_quantiles(clean(spark, data_dir), center_set(spark, data_dir, OBJECTIVE_SET), QUANTILES)
