@@ -246,7 +246,8 @@ def daily_center_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLEET_DAILY_COVERAGE_SQL = (DAILY_CENTER_COVERAGE_SQL.replace("SELECT CAST", "SELECT fleet, CAST", 1)
-                            .replace("GROUP BY 1", "WHERE fleet IS NOT NULL GROUP BY 1, 2"))
+                            .replace(
+    "GROUP BY 1", "JOIN (SELECT DISTINCT point_id, fleet FROM pickups WHERE fleet IS NOT NULL) USING (point_id) GROUP BY 1, 2"))
 
 
 def fleet_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

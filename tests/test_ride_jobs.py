@@ -23,6 +23,7 @@ CASES = [
     (rides.uncovered_weight, rides.UNCOVERED_WEIGHT_SQL),
     (rides.heaviest_ball, rides.HEAVIEST_BALL_SQL),
     (rides.daily_center_coverage, rides.DAILY_CENTER_COVERAGE_SQL),
+    (rides.fleet_daily_coverage, rides.FLEET_DAILY_COVERAGE_SQL),
     (traces.parse_pickup_files, traces.PARSE_PICKUP_FILES_SQL),
     (traces.pickup_line_rejects, traces.PICKUP_LINE_REJECTS_SQL),
 ]
