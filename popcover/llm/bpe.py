@@ -12,11 +12,13 @@ text is split by many tasks.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -39,10 +41,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(1)
-def _piece_encoder(ranks: Broadcast) -> Callable[[str], list[int]]:
-    """Ids of one pre-token; made once per worker process and vocabulary."""
+def _piece_encoder(ranks: Broadcast) -> Callable[[str], bytes]:
+    """Ids of one pre-token, packed; made once per worker process and vocabulary."""
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
-    return lru_cache(REMEMBERED)(encoding.encode_ordinary)
+    return lru_cache(REMEMBERED)(lambda piece: array("i", encoding.encode_ordinary(piece)).tobytes())
 
 
 def boundaries(text: str) -> list[int]:
@@ -75,13 +77,21 @@ def stitch(chunks: list[str], starts: list[list[int]], step: int) -> list[str]:
     return pieces + [text[a:b] for a, b in zip(at, [*at[1:], len(text)])]
 
 
-def _id_lists(pieces: Iterator[list[str]], encode: Callable[[str], list[int]]) -> pa.Array:
-    flat, ends = [], [0]
-    for text in pieces:
-        for ids in map(encode, text):
-            flat += ids
-        ends.append(len(flat))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, dtype=np.int32)))
+def _id_lists(pieces: Iterator[list[str]], encode: Callable[[str], bytes]) -> pa.Array:
+    packed = [b"".join(map(encode, text)) for text in pieces]
+    ends = np.cumsum([0, *map(len, packed)]) // array("i").itemsize
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, one after another; ``tokens`` holds them by id."""
+    found = tokens.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("a token id is outside the vocabulary")
+    _, places, data = found.buffers()
+    places, data = np.frombuffer(places, np.int64), memoryview(data or b"")
+    ends = places[np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])].tolist()
+    return pa.array([bytes(data[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids",
@@ -137,14 +147,16 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", byt
 
     A null list of ids gives no bytes.  An id outside the vocabulary is an error.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    by_id = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        by_id[rank] = token
+    shared = tokens.sparkSession.sparkContext.broadcast(pa.array(by_id, pa.large_binary()))  # a fixed vocabulary
     tokens = tokens.drop(bytes_col)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in batches:
             for rows in (batch.slice(i, BATCH) for i in range(0, batch.num_rows, BATCH)):
-                raw = [b"".join(map(token, ids or ())) for ids in rows.column(ids_col).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(raw, pa.binary())], [*rows.schema.names, bytes_col])
+                yield pa.RecordBatch.from_arrays([*rows.columns, _joined_tokens(rows.column(ids_col), shared.value)],
+                                                 [*rows.schema.names, bytes_col])
 
     return tokens.mapInArrow(whole, f"{tokens._jdf.schema().toDDL()}, `{bytes_col}` binary")
