@@ -3,229 +3,160 @@
 Starting from the group's first point (lowest ``seq``), each step adds the
 point farthest from its nearest chosen point, the lowest ``seq`` on ties,
 until ``count`` points are chosen or the farthest distance is 0.  Every
-point also remembers its nearest chosen point (the earlier choice on ties),
+point belongs to its nearest chosen point (the earlier choice on ties),
 which gives the coreset weights.
 
-Two executions give the same answer:
-
-* **in-task** -- when every group is at most ``local_limit`` rows (checked
-  with one aggregate first), each group runs as one ``applyInPandas`` task
-  with NumPy, one pass per chosen point over arrays;
-* **distributed** -- otherwise the points stay spread over the cluster and
-  each step is one Spark job: a narrow update of every point's running
-  nearest distance against the newest center of its group, then a
-  per-group maximum with map-side combining.  Only one row per group per
-  step reaches the driver; lineage is cut by a checkpoint every few steps.
+The points stay spread over the cluster.  One pass over them measures every
+point against the chosen ones and keeps, per grid cell, the farthest point
+and the bounding box.  From these cells several points can be chosen before
+the next pass: a new choice either leaves a cell's farthest point as it was,
+so that it still stands for its cell, or bounds how far any point of the
+cell can still be.  Choosing goes on while the farthest known point beats all
+such bounds, so the order is exactly that of one step at a time.  Cells are a
+fraction of their points' distance wide, and all points near a chosen one
+share a cell; how many there are depends on ``count`` and not on the points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popcover.functions import geometry as geo
-from popcover.session import cut_lineage
-
-# Largest group run inside one task (about 40 MB of working arrays).
-LOCAL_GROUP_LIMIT = 1_000_000
-# Distributed steps between checkpoints.
-CHECKPOINT_EVERY = 8
+#: A cell is at least this many times smaller than its points' distance to the
+#: nearest chosen one.
+FINENESS = 16
+#: Points share one cell up to this part of the farthest distance.
+NEAR = 1 / 64
 
 CHOSEN_SCHEMA = "grp long, rank int, seq long, x double, y double, distance double, weight long"
+PREFIX_SCHEMA = "size int, " + CHOSEN_SCHEMA
 
 
-def traverse_arrays(x: np.ndarray, y: np.ndarray, count: int, snapshots: dict | None = None):
-    """Farthest-first over arrays already sorted by ``seq``.
+@dataclass
+class _Group:
+    chosen: list[tuple[int, float, float, float | None]]  # (seq, x, y, distance when chosen)
+    reach: float  # about the farthest distance that is left
 
-    Returns ``(chosen indices, pick distances, nearest-chosen index per point)``.
-    The first pick distance is NaN.  When ``snapshots`` is a dict, the owner
-    array is copied into it under each number of chosen points reached.
-    """
-    n = len(x)
-    if n == 0:
-        return [], [], np.zeros(0, dtype=np.int64)
-    chosen, dists = [0], [np.nan]
-    dx, dy = x - x[0], y - y[0]
-    mind = np.sqrt(dx * dx + dy * dy)
-    owner = np.zeros(n, dtype=np.int64)
-    if snapshots is not None:
-        snapshots[1] = owner.copy()
-    while len(chosen) < count:
-        j = int(np.argmax(mind))
-        if not mind[j] > 0.0:
+
+def _choose(group: _Group, cells: pd.DataFrame, count: int) -> None:
+    """Adds the points that are certain to come next, at least one."""
+    seq = cells["seq"].to_numpy()
+    d, x, y, x0, x1, y0, y1 = cells[["d", "x", "y", "x0", "x1", "y0", "y1"]].to_numpy().T
+    known, bound = np.ones(len(d), dtype=bool), d.copy()
+    while len(group.chosen) < count and known.any():
+        farthest = d[known].max()
+        if farthest <= bound[~known].max(initial=0.0):
             break
-        chosen.append(j)
-        dists.append(float(mind[j]))
-        dx, dy = x - x[j], y - y[j]
-        dj = np.sqrt(dx * dx + dy * dy)
-        closer = dj < mind
-        owner[closer] = len(chosen) - 1
-        mind = np.where(closer, dj, mind)
-        if snapshots is not None:
-            snapshots[len(chosen)] = owner.copy()
-    return chosen, dists, owner
-
-
-def _traverse_group(count: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        x = pdf["x"].to_numpy(dtype=np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        chosen, dists, owner = traverse_arrays(x, y, count)
-        weights = np.bincount(owner, weights=pdf["weight"].to_numpy(dtype=np.float64),
-                              minlength=len(chosen)) if len(chosen) else np.zeros(0)
-        seq = pdf["seq"].to_numpy()
-        return pd.DataFrame({
-            "grp": np.full(len(chosen), int(pdf["grp"].iloc[0]) if len(pdf) else 0, dtype=np.int64),
-            "rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
-            "seq": seq[chosen].astype(np.int64),
-            "x": x[chosen], "y": y[chosen],
-            "distance": np.array(dists, dtype=np.float64),
-            "weight": np.rint(weights).astype(np.int64),
-        })
+        ties = np.flatnonzero(known & (d == farthest))
+        i = ties[seq[ties].argmin()]
+        group.chosen.append((int(seq[i]), float(x[i]), float(y[i]), float(farthest)))
+        known &= _distance(x - x[i], y - y[i]) >= d
+        corner = _distance(np.maximum(abs(x[i] - x0), abs(x[i] - x1)), np.maximum(abs(y[i] - y0), abs(y[i] - y1)))
+        bound = np.where(known, d, np.minimum(bound, corner))
+    group.reach = float(bound.max())
+
+
+def _distance(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
+    return np.sqrt(dx * dx + dy * dy)
+
+
+class _Chosen:
+    """The points chosen so far in some groups, as shipped to the tasks."""
+
+    def __init__(self, groups: dict[int, _Group]):
+        self.grp = np.array(sorted(groups))
+        self.at = np.full((max(len(g.chosen) for g in groups.values()), 2, len(groups)), np.nan)
+        for i, g in enumerate(self.grp):
+            self.at[:len(groups[g].chosen), :, i] = [c[1:3] for c in groups[g].chosen]
+        self.near = np.array([groups[g].reach * NEAR for g in self.grp])
+
+    def own(self, points: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        """The points of these groups, and the place of each one's group."""
+        points = points[np.isin(points["grp"], self.grp)]
+        return points, np.searchsorted(self.grp, points["grp"])
+
+    def nearest(self, points: pd.DataFrame, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Distance to, and number of, the nearest of the first 1, 2, ... chosen points."""
+        x, y = points["x"].to_numpy(), points["y"].to_numpy()
+        d, owner = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int32)
+        for i, (cx, cy) in enumerate(self.at):
+            to = _distance(x - cx[place], y - cy[place])
+            closer = to < d
+            d, owner = np.where(closer, to, d), np.where(closer, i, owner)
+            yield d, owner
+
+
+_CELL = ["grp", "side", "gx", "gy"]
+
+
+def _farthest_per_cell(rows: pd.DataFrame) -> pd.DataFrame:
+    far = rows.sort_values(["d", "seq"], ascending=[False, True]).drop_duplicates(_CELL)
+    box = rows.groupby(_CELL, sort=False).agg(x0=("x0", "min"), x1=("x1", "max"), y0=("y0", "min"), y1=("y1", "max"))
+    return far.drop(columns=["x0", "x1", "y0", "y1"]).merge(box, on=_CELL)
+
+
+def _cells(chosen: _Chosen) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Reduces a task's points to the farthest one and the bounding box of each cell."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cells = None
+        for batch in batches:
+            points, place = chosen.own(batch)
+            for d, _ in chosen.nearest(points, place):
+                pass
+            far = d > chosen.near[place]
+            side = np.where(far, np.exp2(np.floor(np.log2(np.where(far, d, 1.0)))) / FINENESS, 0.0)
+            x, y = points["x"].to_numpy(), points["y"].to_numpy()
+            rows = points.assign(d=d, x0=x, x1=x, y0=y, y1=y, side=side, gx=np.floor(x / np.where(far, side, np.inf)),
+                                 gy=np.floor(y / np.where(far, side, np.inf)))[d > 0]
+            cells = _farthest_per_cell(rows if cells is None else pd.concat([cells, rows]))
+        if cells is not None:
+            yield cells[[*_CELL, "d", "seq", "x", "y", "x0", "x1", "y0", "y1"]]
+
     return run
 
 
-def _prepare(points: DataFrame, group_col: str | None, weight_col: str | None) -> DataFrame:
-    grp = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
-    w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    return points.select(grp.alias("grp"), F.col("seq").cast("long").alias("seq"), "x", "y", w.alias("weight"))
+def _weights(chosen: _Chosen, sizes: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds up, per batch, the weight that belongs to each of the first ``size`` chosen points."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points, place = chosen.own(batch)
+            owners = [owner for _, owner in chosen.nearest(points, place)]
+            for size in sizes:
+                rows = points[["grp", "weight"]].assign(size=size, i=owners[min(size, len(owners)) - 1])
+                yield rows.groupby(["grp", "size", "i"], as_index=False)["weight"].sum()[["grp", "size", "i", "weight"]]
 
-def farthest_first(points: DataFrame, count: int, group_col: str | None = None,
-                   weight_col: str | None = None, local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
-    """Chosen points ``(grp, rank, seq, x, y, distance, weight)``.
-
-    ``points`` has ``seq`` (unique order key), ``x``, ``y`` and optionally a
-    group column and a weight column.  ``weight`` is the total weight of the
-    group's points whose nearest chosen point is this one; ``distance`` is
-    the distance to the nearest earlier chosen point when picked.
-    """
-    if count < 1:
-        raise ValueError("count must be at least 1")
-    pts = _prepare(points, group_col, weight_col)
-    largest = pts.groupBy("grp").count().agg(F.max("count")).collect()[0][0]
-    if largest is None:
-        return points.sparkSession.createDataFrame([], CHOSEN_SCHEMA)
-    if largest <= local_limit:
-        chosen = pts.groupBy("grp").applyInPandas(_traverse_group(count), CHOSEN_SCHEMA)
-    else:
-        chosen = distributed_farthest_first(pts, count)
-    # The first pick of a group has no earlier point: its distance is null.
-    return chosen.withColumn("distance", F.when(F.col("rank") > 1, F.col("distance")))
-
-
-def _lookup(mapping: dict[int, float], key) -> "F.Column":
-    flat = []
-    for k, v in mapping.items():
-        flat += [F.lit(int(k)).cast("long"), F.lit(float(v))]
-    return F.element_at(F.create_map(*flat), key)
-
-
-def distributed_farthest_first(pts: DataFrame, count: int) -> DataFrame:
-    """Farthest-first with the points spread over the cluster (see module doc)."""
-    spark = pts.sparkSession
-    firsts = pts.groupBy("grp").agg(F.min_by(F.struct("seq", "x", "y"), F.col("seq")).alias("f")).collect()
-    chosen: dict[int, list[tuple]] = {
-        int(r["grp"]): [(int(r["f"]["seq"]), float(r["f"]["x"]), float(r["f"]["y"]), None)] for r in firsts
-    }
-    active = set(chosen)
-    newest = {g: c[0] for g, c in chosen.items()}
-    nx = _lookup({g: c[1] for g, c in newest.items()}, F.col("grp"))
-    ny = _lookup({g: c[2] for g, c in newest.items()}, F.col("grp"))
-    state = cut_lineage(
-        pts.withColumn("d", geo.distance_2d(F.col("x"), F.col("y"), nx, ny))
-        .withColumn("owner", F.lit(1))
-    )
-    step = 1
-    while active and step < count:
-        far = (
-            state.filter(F.col("grp").isin(list(active)))
-            .groupBy("grp")
-            .agg(F.max(F.struct(F.col("d"), (-F.col("seq")).alias("nseq"), "x", "y")).alias("m"))
-            .collect()
-        )
-        picks = {}
-        for r in far:
-            g, m = int(r["grp"]), r["m"]
-            if not m["d"] > 0.0:
-                active.discard(g)
-                continue
-            picks[g] = (-int(m["nseq"]), float(m["x"]), float(m["y"]), float(m["d"]))
-        if not picks:
-            break
-        step += 1
-        for g, c in picks.items():
-            chosen[g].append(c)
-            if len(chosen[g]) >= count:
-                active.discard(g)
-        px = _lookup({g: c[1] for g, c in picks.items()}, F.col("grp"))
-        py = _lookup({g: c[2] for g, c in picks.items()}, F.col("grp"))
-        rank = F.element_at(F.create_map(*sum(
-            ([F.lit(g).cast("long"), F.lit(len(chosen[g]))] for g in picks), [])), F.col("grp"))
-        dj = geo.distance_2d(F.col("x"), F.col("y"), px, py)
-        closer = px.isNotNull() & (dj < F.col("d"))
-        updated = state.select(
-            "grp", "seq", "x", "y", "weight",
-            F.when(closer, dj).otherwise(F.col("d")).alias("d"),
-            F.when(closer, rank).otherwise(F.col("owner")).alias("owner"),
-        )
-        old = state
-        if step % CHECKPOINT_EVERY == 0:
-            state = cut_lineage(updated)
-        else:
-            state = updated.persist()
-            state.count()
-        old.unpersist()
-    weights = {
-        (int(r["grp"]), int(r["owner"])): int(r["w"])
-        for r in state.groupBy("grp", "owner").agg(F.sum("weight").alias("w")).collect()
-    }
-    state.unpersist()
-    rows = []
-    for g, cs in chosen.items():
-        for i, (seq, x, y, d) in enumerate(cs, start=1):
-            rows.append((g, i, seq, x, y, d, weights.get((g, i), 0)))
-    return spark.createDataFrame(rows, CHOSEN_SCHEMA)
-
+    return run
 
-PREFIX_SCHEMA = "size int, " + CHOSEN_SCHEMA
 
-
-def _prefix_group(sizes: list[int]):
-    top = max(sizes)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        x = pdf["x"].to_numpy(dtype=np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        w = pdf["weight"].to_numpy(dtype=np.float64)
-        snaps: dict[int, np.ndarray] = {}
-        chosen, dists, owner = traverse_arrays(x, y, top, snaps)
-        seq = pdf["seq"].to_numpy()
-        grp = int(pdf["grp"].iloc[0])
-        parts = []
-        for size in sizes:
-            c = min(size, len(chosen))
-            own = snaps.get(c, owner)
-            weights = np.bincount(own, weights=w, minlength=c)
-            parts.append(pd.DataFrame({
-                "size": np.full(c, size, dtype=np.int32),
-                "grp": np.full(c, grp, dtype=np.int64),
-                "rank": np.arange(1, c + 1, dtype=np.int32),
-                "seq": seq[chosen[:c]].astype(np.int64),
-                "x": x[chosen[:c]], "y": y[chosen[:c]],
-                "distance": np.array(dists[:c], dtype=np.float64),
-                "weight": np.rint(weights).astype(np.int64),
-            }))
-        return pd.concat(parts, ignore_index=True)
-    return run
+def _traverse(points: DataFrame, count: int) -> dict[int, _Group]:
+    firsts = points.groupBy("grp").agg(F.min_by(F.struct("seq", "x", "y"), "seq").alias("first"),
+                                       F.hypot(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("reach")).collect()
+    groups = {r["grp"]: _Group([(*r["first"], None)], r["reach"]) for r in firsts}
+    growing = groups
+    while growing := {g: group for g, group in growing.items() if group.reach > 0 and len(group.chosen) < count}:
+        cells = (points.drop("weight").mapInPandas(
+            _cells(_Chosen(growing)), "grp long, side double, gx double, gy double, d double, seq long, x double, y double, "
+                                      "x0 double, x1 double, y0 double, y1 double")
+            .groupBy(*_CELL)
+            .agg(F.max(F.struct("d", (-F.col("seq")).alias("before"), "x", "y")).alias("far"),
+                 F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"))
+            .select("grp", "far.d", (-F.col("far.before")).alias("seq"), "far.x", "far.y", "x0", "x1", "y0", "y1"))
+        found = dict(list(cells.toArrow().to_pandas().groupby("grp")))
+        growing = {g: growing[g] for g in found}  # in the others every point lies on a chosen one
+        for g, rows in found.items():
+            _choose(growing[g], rows, count)
+    return groups
 
 
 def farthest_first_prefixes(points: DataFrame, sizes: list[int], group_col: str | None = None,
-                            weight_col: str | None = None, local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
+                            weight_col: str | None = None) -> DataFrame:
     """Chosen points and weights for several traversal lengths at once.
 
     A traversal of ``c`` points is the first ``c`` picks of any longer one,
@@ -236,15 +167,30 @@ def farthest_first_prefixes(points: DataFrame, sizes: list[int], group_col: str
     sizes = sorted(set(int(s) for s in sizes))
     if not sizes or sizes[0] < 1:
         raise ValueError("sizes must be at least 1")
-    pts = _prepare(points, group_col, weight_col)
-    largest = pts.groupBy("grp").count().agg(F.max("count")).collect()[0][0]
-    if largest is None:
-        return points.sparkSession.createDataFrame([], PREFIX_SCHEMA)
-    if largest <= local_limit:
-        out = pts.groupBy("grp").applyInPandas(_prefix_group(sizes), PREFIX_SCHEMA)
-    else:
-        parts = [distributed_farthest_first(pts, s).select(F.lit(s).alias("size"), "*") for s in sizes]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-    return out.withColumn("distance", F.when(F.col("rank") > 1, F.col("distance")))
+    grp = F.col(group_col) if group_col else F.lit(0)
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    pts = points.select(grp.cast("long").alias("grp"), F.col("seq").cast("long").alias("seq"), "x", "y",
+                        weight.cast("long").alias("weight")).persist()
+    try:
+        groups = _traverse(pts, sizes[-1])
+        sums = (pts.mapInPandas(_weights(_Chosen(groups), sizes), "grp long, size int, i int, weight long")
+                .groupBy("grp", "size", "i").agg(F.sum("weight").alias("weight")).collect() if groups else [])
+        weights = {(r["grp"], r["size"], r["i"]): r["weight"] for r in sums}
+    finally:
+        pts.unpersist()
+    rows = [(size, g, i + 1, *point, weights[g, size, i])
+            for g, group in groups.items() for size in sizes for i, point in enumerate(group.chosen[:size])]
+    return points.sparkSession.createDataFrame(rows, PREFIX_SCHEMA)
+
+
+def farthest_first(points: DataFrame, count: int, group_col: str | None = None,
+                   weight_col: str | None = None) -> DataFrame:
+    """Chosen points ``(grp, rank, seq, x, y, distance, weight)``.
+
+    ``points`` has ``seq`` (unique order key), ``x``, ``y`` and optionally a
+    group column and a weight column.  ``weight`` is the total weight of the
+    group's points whose nearest chosen point is this one; ``distance`` is
+    the distance to the nearest earlier chosen point when picked, null for
+    the first.
+    """
+    return farthest_first_prefixes(points, [count], group_col, weight_col).drop("size")

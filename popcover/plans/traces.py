@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,20 +123,19 @@ def finished_shards(spark: SparkSession, path: str) -> dict[int, str]:
 def stored_coreset(points: DataFrame, size: int, shards: int, path: str) -> DataFrame:
     """Per-shard coresets kept under ``path``, one folder per shard and try.
 
-    Each shard is stored on its own as soon as it is done.  Shards finished
-    by an earlier, interrupted run of the same job are read back; only the
-    missing ones are traversed, a few at a time.
+    Shards are traversed a few at a time and each is stored on its own.  Those
+    finished by an earlier, interrupted run of the same job are read back;
+    only the missing ones are traversed.
     """
     spark = points.sparkSession
     run = uuid.uuid4().hex
 
-    def store(shard: int) -> None:
-        own = points.filter(F.pmod(F.col("seq"), F.lit(shards)) == shard)
-        weighted_coreset(own, size, shards).write.parquet(f"{path}/{shard}/{run}")
-
     missing = sorted(set(range(shards)) - set(finished_shards(spark, path)))
-    with ThreadPoolExecutor(SHARDS_AT_ONCE) as pool:
-        list(pool.map(store, missing))
+    for at in range(0, len(missing), SHARDS_AT_ONCE):
+        some = missing[at:at + SHARDS_AT_ONCE]
+        core = weighted_coreset(points.filter(F.pmod(F.col("seq"), F.lit(shards)).isin(some)), size, shards)
+        for shard in some:
+            core.filter(F.col("shard") == shard).write.parquet(f"{path}/{shard}/{run}")
     return spark.read.schema("rank int, seq long, x double, y double, weight long, shard int").parquet(
         *finished_shards(spark, path).values())
 

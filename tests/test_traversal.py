@@ -1,15 +1,26 @@
-"""Farthest-first traversal: hand-traced order and weights, both executions."""
+"""Farthest-first traversal: a hand-traced order, and one step at a time with NumPy."""
 
+import numpy as np
 import pytest
 
 from popcover.operators import traversal
 from tests.test_kcenter import LINE, frame, random_points
 
 
-@pytest.mark.parametrize("local_limit", [10 ** 6, 0])
-def test_order_and_weights(spark, local_limit):
+def one_at_a_time(points, count):
+    """``(index, weight)`` of each choice among ``points``, which are in order of ``seq``."""
+    at = np.array(points)
+    to = [np.sqrt(((at - at[0]) ** 2).sum(axis=1))]
+    chosen = [0]
+    while len(chosen) < count and np.min(to, axis=0).max() > 0:
+        chosen.append(int(np.min(to, axis=0).argmax()))
+        to.append(np.sqrt(((at - at[chosen[-1]]) ** 2).sum(axis=1)))
+    return list(zip(chosen, np.bincount(np.argmin(to, axis=0), minlength=len(chosen)).tolist()))
+
+
+def test_order_and_weights(spark):
     pts = frame(spark, LINE).drop("weight")
-    rows = sorted(traversal.farthest_first(pts, 5, local_limit=local_limit).collect(), key=lambda r: r["rank"])
+    rows = sorted(traversal.farthest_first(pts, 5).collect(), key=lambda r: r["rank"])
     assert [r["seq"] for r in rows] == [0, 6, 7, 4, 2]
     assert [r["weight"] for r in rows] == [2, 1, 1, 3, 1]
     assert rows[0]["distance"] is None
@@ -23,17 +34,21 @@ def test_stops_when_every_point_is_chosen(spark):
     assert sum(r["weight"] for r in rows) == 3
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_groups_agree_between_executions(spark, seed):
-    pts = random_points(seed, 400)
-    df = spark.createDataFrame([(i, x, y, i % 3) for i, (x, y) in enumerate(pts)],
-                               "seq long, x double, y double, g int")
-    a = sorted(tuple(r) for r in traversal.farthest_first(df, 7, group_col="g").collect())
-    b = sorted(tuple(r) for r in traversal.farthest_first(df, 7, group_col="g", local_limit=0).collect())
-    assert len(a) == 21
-    for ra, rb in zip(a, b):
-        assert ra == rb
-    assert sum(r[6] for r in a) == 400
+def test_no_points_and_one_location(spark):
+    pts = spark.createDataFrame([(3, 1.0, 1.0), (2, 1.0, 1.0)], "seq long, x double, y double")
+    assert traversal.farthest_first(pts.where("seq > 9"), 4).collect() == []
+    assert [(r["seq"], r["weight"]) for r in traversal.farthest_first(pts, 4).collect()] == [(2, 2)]
+
+
+@pytest.mark.parametrize("seed, decimals, count", [(4, 6, 7), (5, 1, 40), (6, 3, 60)])
+def test_groups_equal_one_step_at_a_time(spark, seed, decimals, count):
+    """Few decimals give many repeated points and equal distances; one point lies far away."""
+    rng = np.random.default_rng(seed)
+    pts = [(round(float(x), decimals), round(float(y), decimals)) for x, y in rng.normal(0, 1, (600, 2))] + [(400.0, -3.0)]
+    df = spark.createDataFrame([(i, x, y, i % 3) for i, (x, y) in enumerate(pts)], "seq long, x double, y double, g int")
+    got = sorted((r["grp"], r["rank"], r["seq"], r["weight"]) for r in traversal.farthest_first(df, count, group_col="g").collect())
+    assert got == [(g, rank, i * 3 + g, weight) for g in range(3)
+                   for rank, (i, weight) in enumerate(one_at_a_time(pts[g::3], count), start=1)]
 
 
 def test_prefixes_equal_separate_traversals(spark):
