@@ -29,9 +29,10 @@ CELL_SLACK = 1e-6
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
-# Each coarse cell is split into REFINE x REFINE fine cells for the second
-# level of the ball structure.
+# A cell of one level holds REFINE x REFINE cells of the next.
 REFINE = 8
+# Levels of cells that single ball weights are summed over.
+LEVELS = 3
 
 
 def cell_side(radius: float) -> float:
@@ -92,15 +93,35 @@ def classify_cells(candidates: DataFrame, cells: DataFrame, radius: float) -> Da
     )
 
 
-def partial_pairs(touched: DataFrame, weighted: DataFrame, radius: float) -> DataFrame:
-    """Exact ``(cid, x, y, weight)`` partners inside cells the boundary crosses
-    (plus the partner's ``pid`` when ``weighted`` carries a ``cid``)."""
-    part = touched.filter(~F.col("full")).select("cid", "cx", "cy", "gx", "gy")
-    extra = [F.col("cid").alias("pid")] if "cid" in weighted.columns else []
-    pts = weighted.select("gx", "gy", "x", "y", "weight", *extra)
-    d = geo.distance_2d(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
-    keep = ["cid", "x", "y", "weight"] + (["pid"] if extra else [])
-    return part.join(pts, ["gx", "gy"]).filter(d <= F.lit(float(radius))).select(*keep)
+def _ball_parts(candidates: DataFrame, weighted: DataFrame, radius: float) -> tuple[list[DataFrame], DataFrame]:
+    """Whole cells ``(cid, w)`` of every ball, level by level, and the pairs
+    ``(cid, cx, cy, x, y, weight)`` left to measure.
+
+    A cell that a ball's boundary crosses is replaced by the cells of the next
+    level inside it, so only points in a thin ring around the boundary are
+    paired with the candidate, however crowded the cell is.
+    """
+    side = cell_side(radius)
+    finest = side / REFINE ** (LEVELS - 1)
+    pts = weighted.select("x", "y", "weight", cell_of(F.col("x"), finest).alias("fx"), cell_of(F.col("y"), finest).alias("fy"))
+
+    def cell(name: str, level: int) -> Column:
+        return F.floor(F.col(name) / F.lit(float(REFINE ** (LEVELS - 1 - level)))).cast("bigint")
+
+    crossed = neighbour_cells(with_cell(candidates.select("cid", F.col("x").alias("cx"), F.col("y").alias("cy")), side, "cx", "cy"))
+    crossed = crossed.select("cid", "cx", "cy", F.col("nx").alias("px"), F.col("ny").alias("py"))
+    near, far = _box_distances(F.col("cx"), F.col("cy"))
+    parts = []
+    for level in range(LEVELS):
+        cells = cell_summary(pts.select("x", "y", "weight", cell("fx", level).alias("gx"), cell("fy", level).alias("gy")))
+        parent = 1 if level == 0 else REFINE
+        cells = (cells.withColumn("px", F.floor(F.col("gx") / F.lit(float(parent))).cast("bigint"))
+                 .withColumn("py", F.floor(F.col("gy") / F.lit(float(parent))).cast("bigint")))
+        touched = crossed.join(cells, ["px", "py"]).filter(near <= F.lit(float(radius)))
+        whole = far <= F.lit(float(radius))
+        parts.append(touched.filter(whole).select("cid", F.col("cell_weight").alias("w")))
+        crossed = touched.filter(~whole).select("cid", "cx", "cy", F.col("gx").alias("px"), F.col("gy").alias("py"))
+    return parts, crossed.join(pts.withColumnsRenamed({"fx": "px", "fy": "py"}), ["px", "py"]).drop("px", "py")
 
 
 def ball_weights(candidates: DataFrame, weighted: DataFrame, radius: float) -> DataFrame:
@@ -120,13 +141,12 @@ def ball_weights(candidates: DataFrame, weighted: DataFrame, radius: float) -> D
         )
         sums = same.groupBy("cid").agg(F.sum("w").alias("ball_weight"))
     else:
-        side = cell_side(radius)
-        cand = with_cell(candidates.select("cid", "x", "y"), side)
-        pts = with_cell(weighted.select("x", "y", "weight"), side)
-        touched = classify_cells(cand, cell_summary(pts), radius)
-        full = touched.filter(F.col("full")).select("cid", F.col("cell_weight").alias("w"))
-        part = partial_pairs(touched, pts, radius).select("cid", F.col("weight").alias("w"))
-        sums = full.unionByName(part).groupBy("cid").agg(F.sum("w").alias("ball_weight"))
+        parts, pairs = _ball_parts(candidates, weighted, radius)
+        d = geo.distance_2d(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
+        total = pairs.filter(d <= F.lit(float(radius))).select("cid", F.col("weight").alias("w"))
+        for part in parts:
+            total = total.unionByName(part)
+        sums = total.groupBy("cid").agg(F.sum("w").alias("ball_weight"))
     return ids.join(sums, "cid", "left").select(
         "cid", F.coalesce(F.col("ball_weight"), F.lit(0)).cast("bigint").alias("ball_weight")
     )

@@ -29,6 +29,15 @@ def test_ball_weights_match_brute_force(spark, radius):
     assert [got[i] for i in range(len(pts))] == [int(v) for v in want]
 
 
+def test_ball_weights_of_a_crowded_cell_measure_few_pairs(spark):
+    rng = np.random.default_rng(12)
+    pts = [tuple(map(float, p)) for p in rng.uniform(0.1, 0.9, size=(1500, 2))] + [(3.0, 3.0), (-0.5, 0.2)]
+    df = spark.createDataFrame([(i, x, y, 1) for i, (x, y) in enumerate(pts)], "cid long, x double, y double, weight long")
+    got = {r["cid"]: r["ball_weight"] for r in balls.ball_weights(df, df, 1.0 / 3).collect()}
+    assert [got[i] for i in range(len(pts))] == brute_ball(pts, [1] * len(pts), 1.0 / 3).tolist()
+    assert balls._ball_parts(df, df, 1.0 / 3)[1].count() < 0.05 * len(pts) ** 2
+
+
 def test_radius_pairs_match_filtered_cross_product(spark):
     rng = np.random.default_rng(5)
     pts = [tuple(map(float, p)) for p in np.round(rng.uniform(0, 1, size=(120, 2)), 2)]
