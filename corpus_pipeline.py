@@ -18,8 +18,8 @@ from popcover.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are too short, repetitive or unlike the trusted ones."""
-    weights = quality.ratio_weights(docs, jobs.trusted_ids(spark, sf_dir))
-    return quality.only_kept(quality.judge(docs, weights)).select(*docs.columns)
+    ratio = quality.learn_ratio(docs, jobs.quality_labels(spark, sf_dir))
+    return quality.only_kept(quality.judge(docs, ratio)).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,15 +66,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids of the documents labelled as good."""
-    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the labelled documents and whether they are good."""
+    return read_table(spark, data_dir, "labels").where("quality is not null").selectExpr("doc_id", "quality = 1 AS good")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = quality.judge(docs, quality.ratio_weights(docs, trusted_ids(spark, data_dir)))
+    judged = quality.judge(docs, quality.learn_ratio(docs, quality_labels(spark, data_dir)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
