@@ -2,11 +2,11 @@
 
 Every page is parsed into text blocks and the element subtrees around them.
 Spark counts, per host, on how many different pages each subtree (tags and
-text) occurs; subtrees that recur are the site's template and are deleted
-with all their blocks.  What is left is limited to the article, and elements
+text) occurs; subtrees that recur on a good part of the host's pages are the
+site's template and are deleted with all their blocks.  What is left is limited to the article, and elements
 whose markup names them as menus, adverts and the like are left out too,
-which covers hosts with too few pages to count.  Prose inside the article
-(paragraphs, headings, quotes) is never a template: a passage that many
+which covers hosts with too few pages to count.  Nothing inside an article or
+main element is a template: a passage, list item or table cell that many
 articles share stays.
 """
 
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from popcover.session import cut_lineage
 
-#: A subtree on this many different pages of one host belongs to its template.
-TEMPLATE_PAGES = 3
+#: A subtree on this many different pages of one host, and on this share of them, belongs to its template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
 PAGES_AT_ONCE = 64
 
 #: Elements that never hold article text.
@@ -34,7 +34,7 @@ OUTSIDE = frozenset("head nav footer aside form script style noscript template i
 BLOCKS = frozenset("html body head main article section header footer nav aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
                    "table caption thead tbody tfoot tr td th pre blockquote figure figcaption form fieldset address hr "
                    "details summary dialog menu title".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+ARTICLE = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the key's kind ends where one of these starts.
 ENDED_BY = {"p": BLOCKS - {"html", "body", "head", "title"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
@@ -48,11 +48,12 @@ _WORD = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("tag", "outside", "first", "digest")
+    __slots__ = ("tag", "outside", "first", "digest", "holds_article")
 
     def __init__(self, tag: str, outside: bool, first: int):
         self.tag, self.outside, self.first = tag, outside, first
         self.digest = blake2b(tag.encode(), digest_size=8)
+        self.holds_article = tag in ARTICLE
 
 
 class PageBlocks(HTMLParser):
@@ -82,9 +83,9 @@ class PageBlocks(HTMLParser):
         element = self._open.pop()
         value = element.digest.digest()
         self._open[-1].digest.update(value)
-        in_article = any(e.tag in ("article", "main") for e in self._open)
-        if (element.tag in BLOCKS and element.first < len(self.blocks) and element.tag not in ("html", "body", "main", "article")
-                and not (in_article and element.tag in PROSE)):
+        self._open[-1].holds_article |= element.holds_article
+        in_article = element.holds_article or any(e.tag in ARTICLE for e in self._open)
+        if element.tag in BLOCKS and element.first < len(self.blocks) and element.tag not in ("html", "body") and not in_article:
             self.subtrees.append((int.from_bytes(value, "big", signed=True), element.first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -180,7 +181,7 @@ def page_subtrees(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 text_col: str = "text", min_pages: int = TEMPLATE_PAGES) -> DataFrame:
+                 text_col: str = "text", min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``pages`` with ``text_col``, the main text of each whole page, in place of ``html_col``.
 
     Character references are decoded, white space inside a block becomes one
@@ -190,8 +191,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     subtrees = cut_lineage(page_subtrees(pages, id_col, url_col, html_col))
     each = subtrees.select("id", "host", "page", F.explode("subtrees").alias("subtree"))
-    templates = (each.groupBy("host", "subtree").agg(F.count_distinct("page").alias("pages"))
-                 .where(F.col("pages") >= min_pages).select("host", "subtree"))
+    # Only on larger hosts does the share ask for more pages than the fixed count.
+    large = (subtrees.groupBy("host").agg((F.count_distinct("page") * min_share).alias("least"))
+             .where(F.col("least") > min_pages))
+    templates = (each.groupBy("host", "subtree").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages)
+                 .join(large, "host", "left").where(F.col("pages") >= F.coalesce("least", F.lit(0.0))).select("host", "subtree"))
     gone = each.join(templates, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("_template"))
 
     kept = [c for c in pages.columns if c not in (html_col, text_col)]

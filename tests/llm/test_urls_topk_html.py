@@ -81,3 +81,16 @@ def test_article_prose_and_copied_pages_stay(spark):
     pages = [(i, "http://a.org/x", page(body.format(i % 2))) for i in range(8)] + [(8 + i, "http://a.org/y", page(body.format(f"n{i}"))) for i in range(4)]
     docs = spark.createDataFrame(pages, "page_id long, url string, html string")
     assert all(r["text"].startswith("A passage that many articles share.\nPart ") for r in html_text.extract_text(docs).collect())
+
+
+def test_lists_tables_and_wrappers_that_articles_share_stay(spark):
+    body = "<div><{0}><ul><li>1 egg</ul><table><tr><td>Yes</table><div><p>Shared</p></div><p>Own {1}</p></{0}></div><div><p>Join us</p></div>"
+    pages = [(i, f"http://{tag}.org/", page(body.format(tag, i))) for tag, at in (("article", 0), ("main", 9)) for i in range(at, at + 5)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(docs).collect()} == {i: f"1 egg\nYes\nShared\nOwn {i}" for i, _, _ in pages}
+
+
+def test_a_template_stands_on_a_share_of_the_pages(spark):
+    pages = [(i, "http://a.org/", page(f"<div>Join us</div><p>Own {i}</p>" + "<p>Rare</p>" * (i < 4))) for i in range(60)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(docs).collect()} == {i: f"Own {i}" + "\nRare" * (i < 4) for i in range(60)}
