@@ -12,7 +12,6 @@ articles share stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -28,30 +27,30 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
 PAGES_AT_ONCE = 64
 
 #: Elements that never hold article text.
-OUTSIDE = frozenset("head nav footer aside form script style noscript template iframe object svg canvas "
+OUTSIDE = frozenset("head nav footer aside script style noscript template iframe object svg canvas "
                     "button select textarea dialog menu".split())
 #: Elements whose start ends the block before them.
 BLOCKS = frozenset("html body head main article section header footer nav aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
                    "table caption thead tbody tfoot tr td th pre blockquote figure figcaption form fieldset address hr "
-                   "details summary dialog menu title".split())
+                   "details summary dialog menu title button select textarea".split())
 ARTICLE = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the key's kind ends where one of these starts.
-ENDED_BY = {"p": BLOCKS - {"html", "body", "head", "title"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
+ENDED_BY = {"p": BLOCKS - {"html", "body", "head", "title", "button", "select", "textarea"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-#: Words in class, id or role that mark an element as no part of the article.
+#: Whole names in class, id or role that mark an element as no part of the article.
 NAMES = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup "
                   "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus share sharing "
-                  "social related newsletter subscribe footer masthead search complementary contentinfo alert".split())
-
-_WORD = re.compile(r"[a-z0-9]+")
+                  "social related newsletter subscribe footer masthead search complementary contentinfo alert "
+                  "ad-banner cookie-banner cookie-notice main-nav site-nav nav-menu site-header site-footer related-posts "
+                  "share-buttons social-share comment-list comments-area".split())
 
 
 class _Element:
-    __slots__ = ("tag", "outside", "first", "digest", "holds_article")
+    __slots__ = ("tag", "outside", "named", "first", "digest", "holds_article")
 
-    def __init__(self, tag: str, outside: bool, first: int):
-        self.tag, self.outside, self.first = tag, outside, first
+    def __init__(self, tag: str, outside: bool, named: bool, first: int):
+        self.tag, self.outside, self.named, self.first = tag, outside, named, first
         self.digest = blake2b(tag.encode(), digest_size=8)
         self.holds_article = tag in ARTICLE
 
@@ -65,7 +64,9 @@ class PageBlocks(HTMLParser):
         self.blocks: list[str] = []
         self.scopes: list[int] = []  # per block: -1 boilerplate, 0 page, 1 main, 2 article
         self.subtrees: list[tuple[int, int, int]] = []
-        self._open = [_Element("", False, 0)]
+        self._open = [_Element("", False, False, 0)]
+        self._articles: list[tuple[str, int, int]] = []
+        self._named: list[tuple[str, int, int]] = []  # forms and elements with one of NAMES
         self._text: list[str] = []
 
     def _end_block(self) -> None:
@@ -81,6 +82,10 @@ class PageBlocks(HTMLParser):
         if self._open[-1].tag in BLOCKS:
             self._end_block()
         element = self._open.pop()
+        if element.tag in ARTICLE:
+            self._articles.append((element.tag, element.first, len(self.blocks)))
+        if element.named:
+            self._named.append((element.tag, element.first, len(self.blocks)))
         value = element.digest.digest()
         self._open[-1].digest.update(value)
         self._open[-1].holds_article |= element.holds_article
@@ -101,11 +106,11 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             self._text.append(" " if tag in ("br", "hr") else "")
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
         page_header = tag == "header" and not any(e.tag == "article" for e in self._open)
-        outside = self._open[-1].outside or tag in OUTSIDE or page_header or (
-            not NAMES.isdisjoint(named) and tag not in ("html", "body", "main"))
-        self._open.append(_Element(tag, outside, len(self.blocks)))
+        outside = self._open[-1].outside or tag in OUTSIDE or page_header
+        named = tag == "form" or (not NAMES.isdisjoint(names) and tag not in ("html", "body", *ARTICLE))
+        self._open.append(_Element(tag, outside, named, len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if any(e.tag == tag for e in self._open[1:]):
@@ -122,8 +127,21 @@ class PageBlocks(HTMLParser):
         while len(self._open) > 1:
             self._close()
         self._end_block()
+        self._leave_out_named()
         return self
 
+    def _leave_out_named(self) -> None:
+        """Marks forms and named elements as boilerplate, but none around the
+        page's longest article or main element, and no form around all its text."""
+        longest: dict[str, tuple[int, int, int]] = {}
+        for tag, first, end in self._articles:
+            longest[tag] = max(longest.get(tag, (0, 0, 0)), (sum(map(len, self.blocks[first:end])), first, end))
+        for tag, first, end in sorted(self._named, key=lambda n: n[0] == "form"):
+            around = any(size and first <= a and b <= end for size, a, b in longest.values())
+            rest = self.scopes[:first] + self.scopes[end:] if tag == "form" else [0]
+            if not around and max(rest, default=-1) >= 0:
+                self.scopes[first:end] = [-1] * (end - first)
+
 
 def parse(html: str | None) -> PageBlocks:
     page = PageBlocks()

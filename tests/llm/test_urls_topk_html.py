@@ -94,3 +94,15 @@ def test_a_template_stands_on_a_share_of_the_pages(spark):
     pages = [(i, "http://a.org/", page(f"<div>Join us</div><p>Own {i}</p>" + "<p>Rare</p>" * (i < 4))) for i in range(60)]
     docs = spark.createDataFrame(pages, "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in html_text.extract_text(docs).collect()} == {i: f"Own {i}" + "\nRare" * (i < 4) for i in range(60)}
+
+
+def test_names_and_forms_around_the_article_do_not_hide_it():
+    def text(body: str) -> str:
+        return html_text.main_text(html_text.parse(page(body)), set())
+
+    assert text("<div class='has-sidebar'><p>Story</p></div>") == "Story"
+    assert text("<article class='post no-comments'><p>Story</p><div class='wide comments'>nice</div></article>") == "Story"
+    assert text("<div class=sidebar><article class=related><p>Long story</p></article></div><div class=related><article>Other</article></div>") == "Long story"
+    assert text("<nav>menu</nav><form><p>Story</p><div class=ad>buy</div><button>Go</button></form><footer>f</footer>") == "Story"
+    assert text("<form><main><p>Story</p><form>Your mail</form></main></form>") == "Story"
+    assert text("<p>Story</p><form>Your mail</form><div class='ad'>buy</div>") == "Story"
