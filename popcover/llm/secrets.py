@@ -28,7 +28,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Words before a credential, and what may stand between them.
 _CONTEXT = re.compile(
     r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|(?:access|private|secret)[_ -]?key|auth|bearer)"""
-    r"""["']?\x20*(?:[:=]+>?|\x20is\x20)\x20*["'`]?([^\s"'`<>]+)""", re.I | re.A)
+    r"""["']?\x20*(?:[:=]+>?|(\x20is\x20))\x20*["'`]?([^\s"'`<>]+)""", re.I | re.A)
 _CUES = ("pass", "pwd", "secret", "token", "credential", "key", "auth", "bearer")
 #: A credential counts from this many guesses on, as a power of ten.
 MIN_GUESSES = 10.0
@@ -104,10 +104,11 @@ def secret_spans(text: str, known: Mapping[str, int], min_guesses: float = MIN_G
     low = text.lower()
     if any(cue in low for cue in _CUES):
         for m in _CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:)]}")
-            mixed = any(c.isalpha() for c in value) and any(not c.isalpha() for c in value)
-            if mixed and len(value) >= 6 and guess_cost(value, known) >= min_guesses:
-                spans = add_free(spans, [("credential", m.start(1), m.start(1) + len(value), False)])
+            value = m[2].rstrip(".,;:)]}")
+            # In prose ("the secret is patience") a rare word is no credential.
+            told = not m[1] or (any(c.isalpha() for c in value) and any(not c.isalpha() for c in value))
+            if told and len(value) >= 6 and guess_cost(value, known) >= min_guesses:
+                spans = add_free(spans, [("credential", m.start(2), m.start(2) + len(value), False)])
     return in_order(spans, KINDS)
 
 

@@ -58,6 +58,8 @@ def test_secret_spans():
     assert of("AKIA" + "A1" * 8 + " " + "0a" * 12) == [("access", "AKIA" + "A1" * 8), ("hex", "0a" * 12)]
     assert of("pwd: xK9$vQ2!mZ7p, ok") == [("credential", "xK9$vQ2!mZ7p")]
     assert of("pwd: changeme2024 and the passphrase is unforgettable") == []
+    assert of("pwd: QzXwVkJhTrPlMnBs or passcode = 83027461950274") == [("credential", "QzXwVkJhTrPlMnBs"), ("credential", "83027461950274")]
+    assert of("pwd: sunshine, passcode: 123456789012") == []
 
 
 def test_redaction_and_odd_rows(spark, detector):
