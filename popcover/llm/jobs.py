@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popcover.llm import bpe, chat, html_text, mixing, pii, quality, secrets, simhash, spans, topk, urls
+from popcover.llm import bpe, chat, html_text, language, mixing, phrases, pii, quality, resample, secrets, simhash, spans, topk, urls
 from popcover.llm.words import words
 from popcover.sources.tables import read_table
 
@@ -112,3 +112,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words most belong together."""
+    return phrases.find_phrases(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that
+    name theirs; ``held_out`` marks the documents that nothing was learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language.train(docs.where("not held_out"))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the rank of
+    the 5 in a hundred that are drawn in proportion to it."""
+    return resample.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
