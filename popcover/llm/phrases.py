@@ -27,11 +27,12 @@ NO_LANGUAGE = "und"
 #: Lower case, and one byte each for the ends of pieces and for other white space.
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 #: Bytes split, words held and different words numbered at a time.
-_SPLIT_BYTES, _BLOCK_WORDS, _MAX_NUMBERS = 1 << 21, 1 << 20, 1 << 20
+_SPLIT_BYTES, _BLOCK_WORDS, _MAX_NUMBERS = 1 << 20, 1 << 19, 1 << 19
 #: A word's number takes this many bits of an n-gram's code; 0 is no word and 1 the end of a piece.
 _BITS = 21
-#: About how many n-grams one summary counts, and the largest bitmap (64 MB) as a power of two.
-_PART_MASS, _MAX_BITMAP = 1 << 25, 29
+#: About how many n-grams one summary counts at most, the fewest summaries and the
+#: largest bitmap (64 MB) as powers of two.  Many parts keep the rows sent to them small.
+_PART_MASS, _MIN_PARTS, _MAX_BITMAP = 1 << 25, 12, 29
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,7 +159,7 @@ def _frequent_bitmap(texts: DataFrame, min_count: int, part_mass: int) -> np.nda
     """A bit for each range of hashes, set where a frequent n-gram may lie."""
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0  # bytes; a word takes two with its end
     mass = LONGEST * (chars // 2 + 1)
-    part_bits = max(3, (mass // part_mass).bit_length())
+    part_bits = max(_MIN_PARTS, (mass // part_mass).bit_length())
     map_bits = max(part_bits + 3, min(_MAX_BITMAP, (8 * mass // min_count).bit_length()))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +202,7 @@ def _frequent_bitmap(texts: DataFrame, min_count: int, part_mass: int) -> np.nda
     merged = summaries.repartition("part").sortWithinPartitions("part", F.desc("mass")).mapInPandas(merge, "part long, bits binary")
     size = 1 << (map_bits - part_bits - 3)
     bitmap = np.zeros(size << part_bits, dtype=np.uint8)
-    for part, bits in merged.toLocalIterator():
+    for part, bits in merged.collect():  # as large as the bitmap
         bitmap[part * size:(part + 1) * size] = np.frombuffer(bits, dtype=np.uint8)
     return bitmap
 
