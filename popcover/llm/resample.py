@@ -46,26 +46,22 @@ def _checksums(words: list[bytes]) -> Iterator[int]:
                     yield crc32(three, crc)
 
 
-def bucket_counts(text: bytes, buckets: int = BUCKETS) -> tuple[int, np.ndarray]:
-    """Number of words of a UTF-8 text, and how many of its features each bucket gets."""
+def feature_buckets(text: bytes, buckets: int = BUCKETS) -> tuple[int, bytes]:
+    """Number of words of a UTF-8 text, and the buckets of its features, two bytes each."""
     words = text.translate(_BYTES).split()
-    counts, checksums = np.zeros(buckets, dtype=np.int64), _checksums(words)
+    checksums, found = _checksums(words), []
     while len(block := np.fromiter(islice(checksums, _BLOCK), dtype=np.int64)):
-        counts += np.bincount(block % buckets, minlength=buckets)
-    return len(words), counts
+        found.append((block % buckets).astype("<u2").tobytes())
+    return len(words), b"".join(found)
 
 
 def _with_buckets(texts: DataFrame, buckets: int) -> DataFrame:
-    """``(id, n_words, buckets, counts)`` of ``(id, text)``, stored under the checkpoint folder."""
+    """``(id, n_words, buckets)`` of ``(id, text)``, stored under the checkpoint
+    folder, where a text's buckets take about as much room as the text."""
 
-    @F.pandas_udf("n_words long, buckets array<int>, counts array<int>")
+    @F.pandas_udf("n_words long, buckets binary")
     def features(column: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in column:
-            n, counts = bucket_counts(text, buckets)
-            held = np.flatnonzero(counts)
-            rows.append((n, held.astype(np.int32), counts[held].astype(np.int32)))
-        return pd.DataFrame(rows, columns=["n_words", "buckets", "counts"])
+        return pd.DataFrame([feature_buckets(text, buckets) for text in column], columns=["n_words", "buckets"])
 
     path = scratch_path(texts.sparkSession, "features")
     texts.select("id", features(F.coalesce("text", F.lit("")).cast("binary")).alias("f")).select("id", "f.*").write.parquet(path)
@@ -78,12 +74,12 @@ def _totals(features: DataFrame, buckets: int) -> np.ndarray:
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for held, counts in zip(batch["buckets"], batch["counts"]):
-                total[held] += counts
+            for held in batch["buckets"]:
+                total += np.bincount(np.frombuffer(held, dtype="<u2"), minlength=buckets)
         yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
 
     total = np.zeros(buckets, dtype=np.int64)
-    for bucket, n in features.select("buckets", "counts").mapInPandas(add, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in features.select("buckets").mapInPandas(add, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
         total[bucket] = n
     return total
 
@@ -108,17 +104,20 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, id_col: str =
     rows are drawn one by one; other columns are not read.  Without target
     texts the draw prefers rare features; an empty table gives no rows.
     """
+    if not 1 <= buckets <= 1 << 16:
+        raise ValueError("buckets must be between 1 and 65,536")
     found = _with_buckets(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), buckets)
     wanted = _with_buckets(target.select(F.lit(0).alias("id"), F.col(target_text_col).alias("text")), buckets)
     gain = gains(_totals(wanted, buckets), _totals(found, buckets))
 
-    @F.pandas_udf("n_features long, weight long")
-    def weigh(held: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(int(n.sum()), int(gain[b] @ n)) for b, n in zip(held, counts)], columns=["n_features", "weight"])
+    @F.pandas_udf("long")
+    def weigh(column: pd.Series) -> pd.Series:
+        return pd.Series([gain[np.frombuffer(held, dtype="<u2")].sum() for held in column], dtype="int64")
 
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = (found.select("id", "n_words", weigh("buckets", "counts").alias("w")).select("id", "n_words", "w.*")
+    n_features = (F.octet_length("buckets") / 2).cast("long")
+    scored = (found.select("id", "n_words", n_features.alias("n_features"), weigh("buckets").alias("weight"))
               .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))))
     # One stored, sorted table holds all rows: those that may be drawn come first.
     short = F.col("n_words") < min_words

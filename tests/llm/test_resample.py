@@ -7,6 +7,8 @@ from math import floor, log
 from random import Random
 from zlib import crc32
 
+import numpy as np
+
 from popcover.llm import resample
 
 
@@ -51,8 +53,8 @@ def test_equals_the_plain_version(spark, monkeypatch):
 def test_long_texts_are_scanned_in_blocks(monkeypatch):
     text = " ".join(made_up_texts(Random(4), 40))
     monkeypatch.setattr(resample, "_BLOCK", 7)
-    n, counts = resample.bucket_counts(text.encode())
-    assert (n, {i: int(c) for i, c in enumerate(counts) if c}) == features(text)
+    n, buckets = resample.feature_buckets(text.encode())
+    assert (n, Counter(np.frombuffer(buckets, dtype="<u2").tolist())) == features(text)
 
 
 def test_texts_like_the_target_are_drawn(spark):
