@@ -1,4 +1,4 @@
-"""Column expressions for 2-D points stored as ``array<double>``.
+"""Column expressions for points stored as ``array<double>``, most of them 2-D.
 
 Distances are Euclidean and computed as ``sqrt(dx*dx + dy*dy)`` with the
 squares summed left to right, so the same value comes out of every path
@@ -33,22 +33,15 @@ def distance_2d(x1: Column, y1: Column, x2, y2) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def euclidean(a: Column, b: Column) -> Column:
-    """Euclidean distance between two equal-length ``array<double>`` columns,
-    any dimension; squares are summed left to right."""
-    sq = F.zip_with(a, b, lambda u, v: (u - v) * (u - v))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def is_finite(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
 
 
-def is_usable_point(point: Column) -> Column:
-    """True for a non-null point of exactly two finite values."""
+def is_usable_point(point: Column, dimension: int = 2) -> Column:
+    """True for a non-null point of exactly ``dimension`` finite values."""
     return (
         point.isNotNull()
-        & (F.size(point) == 2)
+        & (F.size(point) == dimension)
         & F.forall(point, is_finite)
     )
 

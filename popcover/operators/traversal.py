@@ -1,4 +1,4 @@
-"""Farthest-first traversal, per group or over a whole table.
+"""Farthest-first traversal of points of any dimension, per group or as a whole.
 
 Starting from the group's first point (lowest ``seq``), each step adds the
 point farthest from its nearest chosen point, the lowest ``seq`` on ties,
@@ -7,190 +7,231 @@ point belongs to its nearest chosen point (the earlier choice on ties),
 which gives the coreset weights.
 
 The points stay spread over the cluster.  One pass over them measures every
-point against the chosen ones and keeps, per grid cell, the farthest point
-and the bounding box.  From these cells several points can be chosen before
-the next pass: a new choice either leaves a cell's farthest point as it was,
-so that it still stands for its cell, or bounds how far any point of the
-cell can still be.  Choosing goes on while the farthest known point beats all
-such bounds, so the order is exactly that of one step at a time.  Cells are a
-fraction of their points' distance wide, and all points near a chosen one
-share a cell; how many there are depends on ``count`` and not on the points.
+point against the chosen ones and summarises small cells of space by their
+farthest point, center and radius, and by whether all their points are one.  A task per group then chooses from these
+summaries: a new choice either leaves a cell's farthest point as it was, so
+that it still stands for its cell, or bounds how far any point of the cell can
+still be, by the distance to the cell's center plus its radius.  Choosing goes
+on while the farthest known point beats all bounds, so the order is exactly
+that of one step at a time, in a few passes.  Cells are a fraction of their
+points' distance wide, and all points near a chosen one share a cell.  Only the
+chosen points reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A cell is at least this many times smaller than its points' distance to the
 #: nearest chosen one.
 FINENESS = 16
-#: Points share one cell up to this part of the farthest distance.
+#: Points share a chosen point's cell up to this part of the farthest distance.
 NEAR = 1 / 64
+#: Cells that a group's task chooses from, for each point to choose: the farthest
+#: ones.  The next one after them is a bound for the rest.
+CELLS = 512
+#: Room for rounding in sums of distances.
+SLACK = 1 + 1e-9
 
-CHOSEN_SCHEMA = "grp long, rank int, seq long, x double, y double, distance double, weight long"
-PREFIX_SCHEMA = "size int, " + CHOSEN_SCHEMA
+_CELL = "grp long, center array<double>, seq long, point array<double>, d double, radius double, alone boolean"
+_CHOICE = "grp long, step int, seq long, point array<double>, d double, reach double"
+CHOSEN_SCHEMA = "size int, grp long, rank int, seq long, point array<double>, distance double, weight long, radius double"
 
+Tasks = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-@dataclass
-class _Group:
-    chosen: list[tuple[int, float, float, float | None]]  # (seq, x, y, distance when chosen)
-    reach: float  # about the farthest distance that is left
 
+def distances(points: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every row of ``points`` to the point ``to``."""
+    apart = points - to
+    return np.sqrt((apart * apart).sum(axis=1))
 
-def _choose(group: _Group, cells: pd.DataFrame, count: int) -> None:
-    """Adds the points that are certain to come next, at least one."""
-    seq = cells["seq"].to_numpy()
-    d, x, y, x0, x1, y0, y1 = cells[["d", "x", "y", "x0", "x1", "y0", "y1"]].to_numpy().T
-    known, bound = np.ones(len(d), dtype=bool), d.copy()
-    while len(group.chosen) < count and known.any():
-        farthest = d[known].max()
-        if farthest <= bound[~known].max(initial=0.0):
-            break
-        ties = np.flatnonzero(known & (d == farthest))
-        i = ties[seq[ties].argmin()]
-        group.chosen.append((int(seq[i]), float(x[i]), float(y[i]), float(farthest)))
-        known &= _distance(x - x[i], y - y[i]) >= d
-        corner = _distance(np.maximum(abs(x[i] - x0), abs(x[i] - x1)), np.maximum(abs(y[i] - y0), abs(y[i] - y1)))
-        bound = np.where(known, d, np.minimum(bound, corner))
-    group.reach = float(bound.max())
 
+def _nearest(points: np.ndarray, centers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distance to, and number of, the nearest of the first 1, 2, ... centers."""
+    d, owner = np.full(len(points), np.inf), np.zeros(len(points), dtype=np.int32)
+    for i, center in enumerate(centers):
+        to = distances(points, center)
+        closer = to < d
+        d, owner = np.where(closer, to, d), np.where(closer, i, owner)
+        yield d, owner
 
-def _distance(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
-    return np.sqrt(dx * dx + dy * dy)
 
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
-class _Chosen:
-    """The points chosen so far in some groups, as shipped to the tasks."""
 
-    def __init__(self, groups: dict[int, _Group]):
-        self.grp = np.array(sorted(groups))
-        self.at = np.full((max(len(g.chosen) for g in groups.values()), 2, len(groups)), np.nan)
-        for i, g in enumerate(self.grp):
-            self.at[:len(groups[g].chosen), :, i] = [c[1:3] for c in groups[g].chosen]
-        self.near = np.array([groups[g].reach * NEAR for g in self.grp])
+def _lists(matrix: np.ndarray) -> pa.Array:
+    n, dim = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * dim, np.ascontiguousarray(matrix).reshape(-1))
 
-    def own(self, points: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-        """The points of these groups, and the place of each one's group."""
-        points = points[np.isin(points["grp"], self.grp)]
-        return points, np.searchsorted(self.grp, points["grp"])
 
-    def nearest(self, points: pd.DataFrame, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Distance to, and number of, the nearest of the first 1, 2, ... chosen points."""
-        x, y = points["x"].to_numpy(), points["y"].to_numpy()
-        d, owner = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int32)
-        for i, (cx, cy) in enumerate(self.at):
-            to = _distance(x - cx[place], y - cy[place])
-            closer = to < d
-            d, owner = np.where(closer, to, d), np.where(closer, i, owner)
-            yield d, owner
+def _by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    groups = batch.column("grp").to_numpy()
+    for g in np.unique(groups):
+        yield int(g), np.flatnonzero(groups == g)
 
 
-_CELL = ["grp", "side", "gx", "gy"]
+def _cells(chosen: dict[int, np.ndarray], near: dict[int, float]) -> Tasks:
+    """Reduces a task's points to the farthest one, the center and the radius of each cell."""
 
+    def summaries(grp: np.ndarray, center: np.ndarray, seq: np.ndarray, at: np.ndarray, d: np.ndarray, radius: np.ndarray,
+                  alone: np.ndarray) -> list[np.ndarray]:
+        order = np.lexsort((seq, -d, *center.T, grp))
+        grp, center = grp[order], center[order]
+        first = np.flatnonzero(np.concatenate([[True], (grp[1:] != grp[:-1]) | (center[1:] != center[:-1]).any(axis=1)]))
+        best = order[first]
+        same = (at[order] == at[np.repeat(best, np.diff(first, append=len(order)))]).all(axis=1) & alone[order]
+        return [grp[first], center[first], seq[best], at[best], d[best], np.maximum.reduceat(radius[order], first), np.logical_and.reduceat(same, first)]
 
-def _farthest_per_cell(rows: pd.DataFrame) -> pd.DataFrame:
-    far = rows.sort_values(["d", "seq"], ascending=[False, True]).drop_duplicates(_CELL)
-    box = rows.groupby(_CELL, sort=False).agg(x0=("x0", "min"), x1=("x1", "max"), y0=("y0", "min"), y1=("y1", "max"))
-    return far.drop(columns=["x0", "x1", "y0", "y1"]).merge(box, on=_CELL)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            at, grp = _matrix(batch.column("point")), batch.column("grp").to_numpy()
+            d, center = np.zeros(len(at)), np.zeros(at.shape)
+            for g, rows in _by_group(batch):
+                if g not in chosen:
+                    continue
+                for d[rows], owner in _nearest(at[rows], chosen[g]):
+                    pass
+                center[rows] = chosen[g][owner]
+                far = rows[d[rows] > near[g]]
+                side = np.exp2(np.floor(np.log2(d[far])))[:, None] / FINENESS
+                center[far] = (np.floor(at[far] / side) + 0.5) * side
+            left = d > 0
+            if left.any():
+                new = [grp[left], center[left], batch.column("seq").to_numpy()[left], at[left], d[left],
+                       np.sqrt(((at[left] - center[left]) ** 2).sum(axis=1)), np.ones(left.sum(), dtype=bool)]
+                held = summaries(*new) if held is None else summaries(*map(np.concatenate, zip(held, new)))
+        if held is not None:
+            grp, center, seq, at, d, radius, alone = held
+            yield pa.RecordBatch.from_pydict({"grp": grp, "center": _lists(center), "seq": seq, "point": _lists(at), "d": d, "radius": radius, "alone": alone})
 
+    return run
 
-def _cells(chosen: _Chosen) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Reduces a task's points to the farthest one and the bounding box of each cell."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = None
-        for batch in batches:
-            points, place = chosen.own(batch)
-            for d, _ in chosen.nearest(points, place):
-                pass
-            far = d > chosen.near[place]
-            side = np.where(far, np.exp2(np.floor(np.log2(np.where(far, d, 1.0)))) / FINENESS, 0.0)
-            x, y = points["x"].to_numpy(), points["y"].to_numpy()
-            rows = points.assign(d=d, x0=x, x1=x, y0=y, y1=y, side=side, gx=np.floor(x / np.where(far, side, np.inf)),
-                                 gy=np.floor(y / np.where(far, side, np.inf)))[d > 0]
-            cells = _farthest_per_cell(rows if cells is None else pd.concat([cells, rows]))
-        if cells is not None:
-            yield cells[[*_CELL, "d", "seq", "x", "y", "x0", "x1", "y0", "y1"]]
+def _choices(left: dict[int, int], cells: int) -> Callable[[pa.Table], pa.Table]:
+    """The points of a group that are certain to come next, at least one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("d", "descending"), ("seq", "ascending")])
+        g, rest = table["grp"][0].as_py(), table["d"][cells].as_py() if len(table) > cells else 0.0
+        table = table.slice(0, cells)
+        seq, d, radius = (table[c].to_numpy() for c in ("seq", "d", "radius"))
+        at, center = _matrix(table["point"]), _matrix(table["center"])
+        alone = table["alone"].to_numpy()
+        center, radius = np.where(alone[:, None], at, center), np.where(alone, 0.0, radius)
+        known, bound, chosen = np.ones(len(d), dtype=bool), d, []
+        while len(chosen) < left[g] and known.any():
+            farthest = d[known].max()
+            if chosen and farthest <= max(rest, bound[~known].max(initial=0.0)):
+                break
+            ties = np.flatnonzero(known & (d == farthest))
+            i = ties[seq[ties].argmin()]
+            chosen.append(i)
+            known = known & (distances(at, at[i]) >= d)
+            bound = np.where(known, d, np.minimum(bound, (distances(center, at[i]) + radius) * SLACK))
+        n = len(chosen)
+        return pa.table({"grp": np.full(n, g), "step": np.arange(n, dtype=np.int32), "seq": seq[chosen], "point": _lists(at[chosen]),
+                         "d": d[chosen], "reach": np.full(n, max(rest, float(bound.max())))})
 
     return run
 
 
-def _weights(chosen: _Chosen, sizes: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Adds up, per batch, the weight that belongs to each of the first ``size`` chosen points."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _traverse(points: DataFrame, count: int) -> dict[int, list[tuple[int, np.ndarray, float | None]]]:
+    """``(seq, point, distance when chosen)`` of every choice, by group."""
+    firsts = points.groupBy("grp").agg(F.min_by(F.struct("seq", "point"), "seq").alias("first")).collect()
+    chosen = {r["grp"]: [(r["first"]["seq"], np.array(r["first"]["point"]), None)] for r in firsts}
+    reach = dict.fromkeys(chosen, 0.0)
+    growing = set(chosen) if count > 1 else set()
+    farthest = Window.partitionBy("grp").orderBy(F.desc("d"), "seq")
+    while growing:
+        centers = {g: np.stack([point for _, point, _ in chosen[g]]) for g in growing}
+        found = (points.drop("weight").mapInArrow(_cells(centers, {g: reach[g] * NEAR for g in growing}), _CELL)
+                 .groupBy("grp", "center")
+                 .agg(F.max(F.struct("d", (-F.col("seq")).alias("before"), "point")).alias("far"), F.max("radius").alias("radius"),
+                      (F.bool_and("alone") & (F.min("point") == F.max("point"))).alias("alone"))
+                 .select("grp", "center", (-F.col("far.before")).alias("seq"), "far.point", "far.d", "radius", "alone")
+                 .withColumn("place", F.row_number().over(farthest)).where(F.col("place") <= CELLS * count + 1)
+                 .groupBy("grp").applyInArrow(_choices({g: count - len(chosen[g]) for g in growing}, CELLS * count), _CHOICE)
+                 .collect())
+        growing = set()  # in groups without a row every point lies on a chosen one
+        for r in sorted(found, key=lambda r: (r["grp"], r["step"])):
+            chosen[r["grp"]].append((r["seq"], np.array(r["point"]), r["d"]))
+            reach[r["grp"]] = r["reach"]
+            growing.add(r["grp"])
+        growing = {g for g in growing if len(chosen[g]) < count and reach[g] > 0}
+    return chosen
+
+
+def _members(chosen: dict[int, np.ndarray], sizes: list[int]) -> Tasks:
+    """Adds up, per batch, what belongs to each of the first ``size`` chosen points."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, place = chosen.own(batch)
-            owners = [owner for _, owner in chosen.nearest(points, place)]
-            for size in sizes:
-                rows = points[["grp", "weight"]].assign(size=size, i=owners[min(size, len(owners)) - 1])
-                yield rows.groupby(["grp", "size", "i"], as_index=False)["weight"].sum()[["grp", "size", "i", "weight"]]
+            at, weight = _matrix(batch.column("point")), batch.column("weight").to_numpy()
+            for g, rows in _by_group(batch):
+                nearest = list(_nearest(at[rows], chosen[g]))
+                for size in sizes:
+                    d, owner = nearest[min(size, len(nearest)) - 1]
+                    n = int(owner.max()) + 1
+                    total, reach = np.zeros(n, dtype=np.int64), np.full(n, -1.0)
+                    np.add.at(total, owner, weight[rows])
+                    np.maximum.at(reach, owner, d)
+                    held = np.flatnonzero(reach >= 0)
+                    yield pa.RecordBatch.from_pydict({"grp": np.full(len(held), g), "size": np.full(len(held), size, dtype=np.int32),
+                                                      "i": held.astype(np.int32), "weight": total[held], "radius": reach[held]})
 
     return run
 
 
-def _traverse(points: DataFrame, count: int) -> dict[int, _Group]:
-    firsts = points.groupBy("grp").agg(F.min_by(F.struct("seq", "x", "y"), "seq").alias("first"),
-                                       F.hypot(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("reach")).collect()
-    groups = {r["grp"]: _Group([(*r["first"], None)], r["reach"]) for r in firsts}
-    growing = groups
-    while growing := {g: group for g, group in growing.items() if group.reach > 0 and len(group.chosen) < count}:
-        cells = (points.drop("weight").mapInPandas(
-            _cells(_Chosen(growing)), "grp long, side double, gx double, gy double, d double, seq long, x double, y double, "
-                                      "x0 double, x1 double, y0 double, y1 double")
-            .groupBy(*_CELL)
-            .agg(F.max(F.struct("d", (-F.col("seq")).alias("before"), "x", "y")).alias("far"),
-                 F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"))
-            .select("grp", "far.d", (-F.col("far.before")).alias("seq"), "far.x", "far.y", "x0", "x1", "y0", "y1"))
-        found = dict(list(cells.toArrow().to_pandas().groupby("grp")))
-        growing = {g: growing[g] for g in found}  # in the others every point lies on a chosen one
-        for g, rows in found.items():
-            _choose(growing[g], rows, count)
-    return groups
+def spread_points(points: DataFrame, sizes: list[int], group: Column | None = None, weight: Column | None = None,
+                  seq_col: str = "seq", point_col: str = "point") -> DataFrame:
+    """Chosen points of every group for several traversal lengths at once.
 
+    ``points`` has a unique order key and points as arrays, all of one
+    length, without nulls or non-finite values.  A traversal of ``c`` points
+    is the first ``c`` choices of any longer one, so one serves every size.
 
-def farthest_first_prefixes(points: DataFrame, sizes: list[int], group_col: str | None = None,
-                            weight_col: str | None = None) -> DataFrame:
-    """Chosen points and weights for several traversal lengths at once.
-
-    A traversal of ``c`` points is the first ``c`` picks of any longer one,
-    so one traversal of ``max(sizes)`` serves every size; only the weights
-    (nearest chosen point among the first ``c``) differ.  Rows carry
-    ``size`` plus the columns of :func:`farthest_first`.
+    Rows are ``(size, grp, rank, seq, point, distance, weight, radius)``:
+    ``distance`` from the earlier choices when chosen (null for the first),
+    the total weight of the points that belong to it among the first
+    ``size``, and the largest distance of one of them.
     """
     sizes = sorted(set(int(s) for s in sizes))
     if not sizes or sizes[0] < 1:
         raise ValueError("sizes must be at least 1")
-    grp = F.col(group_col) if group_col else F.lit(0)
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    pts = points.select(grp.cast("long").alias("grp"), F.col("seq").cast("long").alias("seq"), "x", "y",
-                        weight.cast("long").alias("weight")).persist()
+    one = F.lit(0) if group is None else group
+    pts = points.select(one.cast("long").alias("grp"), F.col(seq_col).cast("long").alias("seq"), F.col(point_col).alias("point"),
+                        (F.lit(1) if weight is None else weight).cast("long").alias("weight")).persist()
     try:
         groups = _traverse(pts, sizes[-1])
-        sums = (pts.mapInPandas(_weights(_Chosen(groups), sizes), "grp long, size int, i int, weight long")
-                .groupBy("grp", "size", "i").agg(F.sum("weight").alias("weight")).collect() if groups else [])
-        weights = {(r["grp"], r["size"], r["i"]): r["weight"] for r in sums}
+        chosen = {g: np.stack([point for _, point, _ in group]) for g, group in groups.items()}
+        sums = (pts.mapInArrow(_members(chosen, sizes), "grp long, size int, i int, weight long, radius double")
+                .groupBy("grp", "size", "i").agg(F.sum("weight").alias("weight"), F.max("radius").alias("radius")).collect() if groups else [])
+        held = {(r["grp"], r["size"], r["i"]): (r["weight"], r["radius"]) for r in sums}
     finally:
         pts.unpersist()
-    rows = [(size, g, i + 1, *point, weights[g, size, i])
-            for g, group in groups.items() for size in sizes for i, point in enumerate(group.chosen[:size])]
-    return points.sparkSession.createDataFrame(rows, PREFIX_SCHEMA)
+    rows = [(size, g, i + 1, seq, point.tolist(), distance, *held[g, size, i])
+            for g, group in groups.items() for size in sizes for i, (seq, point, distance) in enumerate(group[:size])]
+    return points.sparkSession.createDataFrame(rows, CHOSEN_SCHEMA)
+
+
+def farthest_first_prefixes(points: DataFrame, sizes: list[int], group_col: str | None = None,
+                            weight_col: str | None = None) -> DataFrame:
+    """:func:`spread_points` for points in two columns: ``x`` and ``y`` for ``point``."""
+    found = spread_points(points.withColumn("_point", F.array("x", "y")), sizes, F.col(group_col) if group_col else None,
+                          F.col(weight_col) if weight_col else None, point_col="_point")
+    return found.select("size", "grp", "rank", "seq", F.col("point")[0].alias("x"), F.col("point")[1].alias("y"), "distance", "weight")
 
 
 def farthest_first(points: DataFrame, count: int, group_col: str | None = None,
                    weight_col: str | None = None) -> DataFrame:
-    """Chosen points ``(grp, rank, seq, x, y, distance, weight)``.
-
-    ``points`` has ``seq`` (unique order key), ``x``, ``y`` and optionally a
-    group column and a weight column.  ``weight`` is the total weight of the
-    group's points whose nearest chosen point is this one; ``distance`` is
-    the distance to the nearest earlier chosen point when picked, null for
-    the first.
-    """
+    """Chosen points ``(grp, rank, seq, x, y, distance, weight)`` of one traversal length."""
     return farthest_first_prefixes(points, [count], group_col, weight_col).drop("size")
