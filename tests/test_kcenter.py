@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from popcover.operators import kcenter
 from popcover.plans.rides import coreset_solve
 
-# Made-up depots: three streets of delivery stops, two stops between them and one far away.
-STREETS = [
-    (0.0, 0.0), (0.3, 0.0), (0.6, 0.1), (0.2, 0.4), (7.0, 0.5), (7.2, 0.9), (6.7, 0.6), (7.1, 0.2),
-    (3.0, 6.0), (3.4, 6.1), (2.8, 5.7), (3.1, 6.5), (3.5, 2.0), (4.1, 2.2), (9.5, 8.0),
-]
+def made_up_stops(seed: int) -> list[tuple[float, float]]:
+    """Made-up delivery stops: crowds of different sizes around random places, and single stops."""
+    r = np.random.default_rng(seed)
+    crowds = [np.round(r.normal(r.uniform(0, 20, 2), 0.4, (size, 2)), 2) for size in (9, 2, 5, 7, 1, 1)]
+    stops = np.concatenate(crowds)
+    return [tuple(p) for p in stops[r.permutation(len(stops))].tolist()]
+
+
+STOPS = made_up_stops(11)
 # Made-up stops along a line, with two far stops and a repeated one.
 LINE = [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (8.0, 0.0), (9.0, 0.0), (9.0, 0.0), (40.0, 0.0), (-30.0, 0.0)]
 
@@ -50,12 +54,12 @@ def arrays(pts, weights=None):
     return np.arange(len(pts)), a[:, 0], a[:, 1], w
 
 
-DIRECT_CASES = [(z, *naive_solve(STREETS, [1] * len(STREETS), 3, z, 0.0)) for z in (3, 1, 0)]
+DIRECT_CASES = [(z, *naive_solve(STOPS, [1] * len(STOPS), 3, z, 0.0)) for z in (3, 1, 0)]
 
 
 @pytest.mark.parametrize("z,r0,rf,guesses,ids", DIRECT_CASES)
 def test_direct_solver_in_memory(z, r0, rf, guesses, ids):
-    sol = kcenter.solve_arrays(*arrays(STREETS), 3, z, 0.0)
+    sol = kcenter.solve_arrays(*arrays(STOPS), 3, z, 0.0)
     assert [c[0] for c in sol.centers] == ids
     assert sol.initial_radius == pytest.approx(r0, abs=1e-12)
     assert sol.final_radius == pytest.approx(rf, rel=1e-9)
@@ -68,7 +72,7 @@ SPARK_CASES = [(10_000, 10_000, c) for c in DIRECT_CASES] + [(0, 10_000, DIRECT_
 @pytest.mark.parametrize("dense_limit,in_task_limit,case", SPARK_CASES)
 def test_direct_solver_on_spark(spark, dense_limit, in_task_limit, case):
     z, r0, rf, guesses, ids = case
-    sol = kcenter.solve(frame(spark, STREETS), 3, z, 0.0, dense_limit=dense_limit, in_task_limit=in_task_limit)
+    sol = kcenter.solve(frame(spark, STOPS), 3, z, 0.0, dense_limit=dense_limit, in_task_limit=in_task_limit)
     assert [c[0] for c in sol.centers] == ids
     assert sol.final_radius == pytest.approx(rf, rel=1e-9)
     assert sol.guesses == guesses
@@ -148,8 +152,12 @@ def test_pruning_does_not_change_the_answer(spark):
 
 
 def test_greedy_cover_steps_report_gains(spark):
-    locs = kcenter.locations(frame(spark, STREETS))
+    locs = kcenter.locations(frame(spark, STOPS))
     centers, steps, left = kcenter.greedy_cover(locs, 3, 0.8, 0.0)
-    # Each street of four is one ball; the stops between them and the far one stay.
-    assert [c[0] for c in centers] == [0, 4, 8]
-    assert steps[0][1] == 4 and left == steps[-1][2] == 3
+    open_stops, want = list(STOPS), []
+    for _ in range(3):
+        balls = [sum(math.dist(p, q) <= 0.8 for q in open_stops) for p in STOPS]
+        best = balls.index(max(balls))
+        open_stops = [q for q in open_stops if math.dist(STOPS[best], q) > 3 * 0.8]
+        want.append((best, max(balls), len(open_stops)))
+    assert steps == want and [c[0] for c in centers] == [w[0] for w in want] and left == len(open_stops)
