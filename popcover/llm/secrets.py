@@ -47,9 +47,14 @@ _LONGEST_WORD, _LONGEST_UNIT = 24, 8
 
 def common_words(docs: DataFrame, text_col: str = "text", limit: int = KNOWN_WORDS) -> dict[str, int]:
     """Ranks of the words a guesser knows: common passwords, then the ``limit``
-    most frequent words of all texts (letters only, in lower case)."""
+    most frequent words of all texts (letters only, in lower case).
+
+    What follows a colon or an equals sign is not counted, since a credential
+    that many texts repeat would pass for a word.
+    """
+    prose = F.regexp_replace(text_col, r"[:=]+>?\x20*\S+", " ")
     word = F.lower(F.regexp_replace("word", r"[.,;:!?]+$", ""))
-    counted = (docs.select(F.explode(words(F.col(text_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counted = (docs.select(F.explode(words(prose)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
                .select(word.alias("word"), "n").where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").agg(F.sum("n").alias("n")))
     frequent = [r[0] for r in counted.orderBy(F.col("n").desc(), "word").limit(limit).collect()]
     return {w: i + 1 for i, w in reversed(list(enumerate([*COMMON, *frequent])))}

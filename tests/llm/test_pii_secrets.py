@@ -78,3 +78,13 @@ def test_common_words(spark):
     docs = spark.createDataFrame([("River, river. RIVER! x1 of",), ("river bank bank",), (None,)], "text string")
     ranks = secrets.common_words(docs, limit=1)
     assert ranks["river"] == len(secrets.COMMON) + 1 and "bank" not in ranks and ranks["password"] == 1
+
+
+def test_a_password_in_many_texts_is_found_in_each(spark):
+    # Made-up credentials: the same letters-only value in a large share of the texts.
+    lines = ["pwd: QzXwVkJhTrPlMnBs", "passphrase = \"QzXwVkJhTrPlMnBs\"", "auth=>QzXwVkJhTrPlMnBs"]
+    docs = spark.createDataFrame([(i, f"notes of the day {lines[i % 3]} and more") for i in range(300)], "doc_id long, text string")
+    known = secrets.common_words(docs)
+    assert "qzxwvkjhtrplmnbs" not in known and "notes" in known
+    found = secrets.find_secrets(docs, known).collect()
+    assert all([s["kind"] for s in r["secrets"]] == ["credential"] for r in found)
