@@ -11,10 +11,10 @@ from popcover.operators import kcenter
 from popcover.plans.rides import coreset_solve
 
 def made_up_stops(seed: int) -> list[tuple[float, float]]:
-    """Made-up delivery stops: crowds of different sizes around random places, and single stops."""
+    """Made-up delivery stops at street corners: crowds of different sizes around random places."""
     r = np.random.default_rng(seed)
-    crowds = [np.round(r.normal(r.uniform(0, 20, 2), 0.4, (size, 2)), 2) for size in (9, 2, 5, 7, 1, 1)]
-    stops = np.concatenate(crowds)
+    corners = [np.round(r.normal(r.uniform(0, 60, 2), 1.5, (size, 2))) for size in (9, 2, 5, 7, 1, 1)]
+    stops = np.unique(np.concatenate(corners), axis=0)
     return [tuple(p) for p in stops[r.permutation(len(stops))].tolist()]
 
 
@@ -153,11 +153,11 @@ def test_pruning_does_not_change_the_answer(spark):
 
 def test_greedy_cover_steps_report_gains(spark):
     locs = kcenter.locations(frame(spark, STOPS))
-    centers, steps, left = kcenter.greedy_cover(locs, 3, 0.8, 0.0)
+    centers, steps, left = kcenter.greedy_cover(locs, 3, 2.0, 0.0)
     open_stops, want = list(STOPS), []
     for _ in range(3):
-        balls = [sum(math.dist(p, q) <= 0.8 for q in open_stops) for p in STOPS]
+        balls = [sum(math.dist(p, q) <= 2.0 for q in open_stops) for p in STOPS]
         best = balls.index(max(balls))
-        open_stops = [q for q in open_stops if math.dist(STOPS[best], q) > 3 * 0.8]
+        open_stops = [q for q in open_stops if math.dist(STOPS[best], q) > 3 * 2.0]
         want.append((best, max(balls), len(open_stops)))
     assert steps == want and [c[0] for c in centers] == [w[0] for w in want] and left == len(open_stops)
