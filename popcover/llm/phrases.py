@@ -33,6 +33,8 @@ _BITS = 21
 #: About how many n-grams one summary counts at most, the fewest summaries and the
 #: largest bitmap (64 MB) as powers of two.  Many parts keep the rows sent to them small.
 _PART_MASS, _MIN_PARTS, _MAX_BITMAP = 1 << 25, 12, 29
+#: Parts in which a language's phrases are ranked at first.
+RANK_PARTS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -273,7 +275,9 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     free = scored.join(longer, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("longer") < cover_percent * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task ranks all phrases of one.
+    order, best = [F.desc("score"), F.desc("a"), F.col("phrase")], free
+    for by in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
     total = counted.where("size = 0").select("lang", "n")
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
