@@ -27,7 +27,9 @@ NO_LANGUAGE = "und"
 #: Lower case, and one byte each for the ends of pieces and for other white space.
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 #: Bytes split, words held and different words numbered at a time.
-_SPLIT_BYTES, _BLOCK_WORDS, _MAX_NUMBERS = 1 << 20, 1 << 19, 1 << 19
+_SPLIT_BYTES, _BLOCK_WORDS, _MAX_NUMBERS = 1 << 19, 1 << 18, 1 << 18
+#: Counted n-grams handed to Spark at a time.
+_ROWS = 1 << 16
 #: A word's number takes this many bits of an n-gram's code; 0 is no word and 1 the end of a piece.
 _BITS = 21
 #: About how many n-grams one summary counts at most, the fewest summaries and the
@@ -233,8 +235,9 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             total = pd.Series(counts[single]).groupby(langs[codes[single] >> 2 * _BITS]).sum()
             yield pd.DataFrame({"lang": total.index, "n": total.to_numpy()}).reindex(columns=["lang", "a", "b", "c", "n"])
             codes, counts = codes[frequent], counts[frequent]
-            first, second, third = (codes >> place * _BITS & mask for place in (2, 1, 0))
-            yield pd.DataFrame({"lang": langs[first], "a": words[first], "b": words[second], "c": words[third], "n": counts})
+            for at in range(0, len(codes), _ROWS):
+                first, second, third = (codes[at:at + _ROWS] >> place * _BITS & mask for place in (2, 1, 0))
+                yield pd.DataFrame({"lang": langs[first], "a": words[first], "b": words[second], "c": words[third], "n": counts[at:at + _ROWS]})
 
     counted = texts.mapInPandas(count, "lang string, a binary, b binary, c binary, n long")
     phrase = F.when(F.col("a").isNotNull(), F.concat_ws(" ", *[F.col(c).cast("string") for c in "abc"]))
