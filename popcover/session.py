@@ -70,3 +70,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions with the same ``spark.checkpoint.dir`` find
+    again, for tables that a job keeps from run to run."""
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark), name)
