@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popcover.operators import baskets
 from popcover.operators import popularity as pop
 from popcover.operators import quality
 from popcover.session import scratch_path
 from popcover.sources.invoices import (
-    classify_invoice_lines, first_copies, invoice_file_rejects, invoice_rejects,
+    audit_copies, classify_invoice_lines, first_copies, invoice_file_rejects, invoice_rejects,
     typed_invoice_rows, write_invoice_tables,
 )
 from popcover.sources.tables import read_table
@@ -27,6 +28,7 @@ LISTING_COUNTRY = "Faroda"
 COUNTRY_LINES_COUNTRY = "Costerra"
 TOP_PER_COUNTRY = 3
 TOP_PER_WEEK = 5
+PARTNERS, MIN_SHARED_BUYERS = 5, 5
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +271,25 @@ def new_buyer_pairs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop.new_pairs_by_day(_lines(spark, data_dir))
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH pairs AS ({BUYER_PAIRS_SQL}),
+buyers AS (SELECT product_id, count(*) AS n FROM pairs GROUP BY product_id),
+shared AS (SELECT a.product_id, b.product_id AS partner_id, count(*) AS shared
+           FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+           GROUP BY ALL HAVING count(*) >= {MIN_SHARED_BUYERS}),
+scored AS (SELECT s.*, s.shared / (p.n + q.n - s.shared) AS similarity
+           FROM shared s JOIN buyers p ON s.product_id = p.product_id JOIN buyers q ON s.partner_id = q.product_id)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, partner_id) AS rank,
+       partner_id, shared, similarity
+FROM scored QUALIFY rank <= {PARTNERS}
+"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products whose buyers overlap most with those of each product."""
+    return baskets.bought_together(pop.buyer_pairs(_lines(spark, data_dir)), PARTNERS, MIN_SHARED_BUYERS)
+
+
 # -- sketches ------------------------------------------------------------------
 
 def approx_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +356,21 @@ def invoice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_file_rejects(read_table(spark, data_dir, "invoice_files"))
 
 
+INVOICE_FILE_AUDIT_SQL = _INVOICE_SPLIT + """,
+copies AS (SELECT file_name, count(DISTINCT received_at) AS copies FROM invoice_files GROUP BY file_name),
+held AS (SELECT file_name, count(DISTINCT received_at) AS held FROM invoice_files GROUP BY file_name, line_no, line),
+least AS (SELECT file_name, min(held) AS held FROM held GROUP BY file_name)
+SELECT file_name, copies, count(*) AS lines, count(*) FILTER (reason IS NULL) AS valid_lines,
+       count(*) FILTER (reason IS NOT NULL) AS invalid_lines, least.held < copies AS changed
+FROM classified JOIN copies USING (file_name) JOIN least USING (file_name) GROUP BY ALL
+"""
+
+
+def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each invoice file arrived, its usable lines, and whether a later copy differs."""
+    return audit_copies(read_table(spark, data_dir, "invoice_files"))
+
+
 POPULARITY_REPORT_SQL = PARSE_INVOICE_FILES_SQL.replace(
     "FROM classified WHERE reason IS NULL",
     "FROM classified WHERE reason IS NULL), kept AS (SELECT DISTINCT product_id, customer_id FROM typed"

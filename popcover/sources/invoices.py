@@ -99,3 +99,31 @@ def write_invoice_tables(files: DataFrame, typed_path: str, reject_path: str,
         invoice_rejects(staged).write.mode(mode).parquet(reject_path)
     finally:
         staged.unpersist()
+
+
+def audit_copies(files: DataFrame) -> DataFrame:
+    """``(file_name, copies, lines, valid_lines, invalid_lines, changed)`` of every landed file.
+
+    The lines are counted in the earliest copy, and ``changed`` tells whether
+    another copy holds other numbered lines.  Copies are compared by their size
+    and a digest of 128 bits that doesn't depend on the order of the lines, so
+    no copy is sorted or joined with another and a large file is summed up by many
+    tasks.  Lines repeated as a whole count as lines but are no change.
+    """
+    content = [F.col("line_no"), F.coalesce("line", F.lit("")), F.col("line").isNull()]
+    lines = (
+        classify_invoice_lines(files)
+        .select("file_name", "received_at", F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit(1), *content[::-1]).alias("h2"),
+                F.col("reason").isNull().cast("long").alias("valid"))
+        .groupBy("file_name", "received_at", "h1", "h2").agg(F.count("*").alias("n"), F.sum("valid").alias("valid"))
+    )
+    copies = lines.groupBy("file_name", "received_at").agg(
+        F.sum("n").alias("lines"), F.sum("valid").alias("valid"),
+        F.struct(F.count("*").alias("size"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2")).alias("digest"))
+    return (
+        copies.groupBy("file_name")
+        .agg(F.count("*").alias("copies"), F.min_by(F.struct("lines", "valid"), "received_at").alias("first"),
+             (F.min("digest") != F.max("digest")).alias("changed"))
+        .select("file_name", "copies", "first.lines", F.col("first.valid").alias("valid_lines"),
+                (F.col("first.lines") - F.col("first.valid")).alias("invalid_lines"), "changed")
+    )

@@ -25,6 +25,8 @@ CASES = [
     (shop.new_buyer_pairs_by_day, shop.NEW_BUYER_PAIRS_BY_DAY_SQL),
     (shop.parse_invoice_files_job, shop.PARSE_INVOICE_FILES_SQL),
     (shop.invoice_line_rejects, shop.INVOICE_LINE_REJECTS_SQL),
+    (shop.invoice_file_audit, shop.INVOICE_FILE_AUDIT_SQL),
+    (shop.products_bought_together, shop.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (shop.popularity_report, shop.POPULARITY_REPORT_SQL),
 ]
 
