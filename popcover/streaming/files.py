@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pyspark.sql import functions as F
 
@@ -26,13 +26,19 @@ TRACE_FILE_SCHEMA = "file_name string, line_no bigint, line string"
 REGISTRY_SCHEMA = "file_name string"
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+#: Landed files are ingested together up to about this many bytes, so that the
+#: number of micro-batches follows the amount of data and not the number of files.
+BATCH_BYTES = 256 << 20
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch is None:
+        return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
+def _file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    return _reader(spark, files_per_batch).schema(schema).option("recursiveFileLookup", "true").parquet(landing)
 
 
 def _invoice_batch(out_dir: str):
@@ -58,26 +64,27 @@ def _start(stream: DataFrame, batch, checkpoint: str, available_now: bool) -> St
 
 
 def ingest_invoice_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting landed invoice line rows into ``out_dir/{typed,rejects,registry}``.
 
     The landing folder holds Parquet files of ``(file_name, line_no,
     received_at, line)``.  Each file name is read once, from its earliest
     copy: copies inside a batch are reduced to the earliest ``received_at``,
-    and names already in the registry of earlier batches are skipped.
+    and names already in the registry of earlier batches are skipped.  A batch
+    takes ``files_per_batch`` files, or by default about ``BATCH_BYTES``.
     """
     stream = _file_stream(spark, landing, INVOICE_FILE_SCHEMA, files_per_batch)
     return _start(stream, _invoice_batch(out_dir), checkpoint, available_now)
 
 
 def ingest_invoice_text_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """The same ingestion from landed CSV text files.
 
     Each file is read whole and cut into numbered lines; its modification
     time stands for ``received_at``.
     """
-    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = (_reader(spark, files_per_batch)
              .text(landing, wholetext=True).select(*whole_file_columns()))
     lines = split_file_lines(files, ["modified_at"]).select(
         "file_name", "line_no", F.col("modified_at").alias("received_at"), "line")
@@ -99,16 +106,16 @@ def _trace_batch(out_dir: str):
 
 
 def ingest_trace_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting GPS trace line rows into ``out_dir/{points,rejects}``."""
     stream = _file_stream(spark, landing, TRACE_FILE_SCHEMA, files_per_batch)
     return _start(stream, _trace_batch(out_dir), checkpoint, available_now)
 
 
 def ingest_trace_text_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """The same ingestion from landed GPS trace text files."""
-    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = (_reader(spark, files_per_batch)
              .text(landing, wholetext=True).select(*whole_file_columns()))
     return _start(split_file_lines(files, []), _trace_batch(out_dir), checkpoint, available_now)
 

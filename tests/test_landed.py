@@ -52,3 +52,18 @@ def test_text_file_stream_matches_batch_read(spark):
     want = sorted((os.path.basename(r["file_name"]), r["line_no"], r["quantity"])
                   for r in parse_invoice_files(read_landed_invoice_files(spark, land)).collect())
     assert got == want == [("a.csv", 1, 2), ("b.csv", 1, 1)]
+
+
+def test_many_small_files_make_few_batches(spark):
+    """The first copy of every file is read, without a micro-batch for each file."""
+    from popcover.streaming import files
+    d = tempfile.mkdtemp(prefix="landed-small-")
+    land, out = os.path.join(d, "landing"), os.path.join(d, "out")
+    # Made-up invoice files; the first one lands again at last, with another quantity.
+    rows = [(f"f{i % 19}.csv", 1, i, f"5001,1,A,{i + 1},2025-01-03 07:28:00,1.00,7,Arvenia") for i in range(20)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, at long, line string")
+    lines.selectExpr("file_name", "line_no", "timestamp_seconds(at) AS received_at", "line").repartition(20, "received_at").write.parquet(land)
+    files.ingest_invoice_files(spark, land, out, os.path.join(d, "ck")).awaitTermination()
+    got = sorted((r["file_name"], r["quantity"]) for r in files.read_typed(spark, out).collect())
+    assert got == sorted((f"f{i}.csv", i + 1) for i in range(19))
+    assert len([n for n in os.listdir(os.path.join(out, "typed")) if n.startswith("batch=")]) == 1
