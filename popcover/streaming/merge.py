@@ -4,8 +4,9 @@ The stored table is keyed by ``(country, product_id, customer_id)`` with the
 first and last purchase time of each key.  A batch is folded in with
 ``min``/``max`` per key, so merging the same batch twice, or a batch with
 repeated rows, leaves the table unchanged, and a late row can move
-``first_bought`` earlier.  Versions are written per batch id (see
-:mod:`popcover.streaming.sinks`), so a replay rebuilds the same version.
+``first_bought`` earlier.  Batches are merged step by step, in runs per batch id
+(see :func:`popcover.streaming.sinks.merge_run`), so a day's merge doesn't write
+the whole table again and a replay rebuilds the same run.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popcover.operators import popularity as pop
-from popcover.streaming.sinks import merge_snapshot, read_version
+from popcover.streaming.sinks import merge_run, read_runs
 
 BUYER_KEYS = ["country", "product_id", "customer_id"]
 BUYER_SCHEMA = (
@@ -23,11 +24,10 @@ BUYER_SCHEMA = (
 )
 
 
-def batch_summary(lines: DataFrame) -> DataFrame:
-    """One row per key among the batch's purchase rows."""
-    return pop.purchase_rows(lines).groupBy(*BUYER_KEYS).agg(
-        F.min("invoice_date").alias("first_bought"), F.max("invoice_date").alias("last_bought")
-    )
+def _purchases(lines: DataFrame) -> DataFrame:
+    """The batch's purchase rows, each as a key bought once."""
+    return pop.purchase_rows(lines).select(
+        *BUYER_KEYS, F.col("invoice_date").alias("first_bought"), F.col("invoice_date").alias("last_bought"))
 
 
 def _fold(rows: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def _fold(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(lines: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one batch of invoice lines into version ``batch_id`` of ``table``."""
-    merge_snapshot(batch_summary(lines), table, batch_id, BUYER_KEYS, BUYER_SCHEMA, combine=_fold)
+    """Merge batch ``batch_id`` of invoice lines into ``table``."""
+    merge_run(_purchases(lines), table, batch_id, BUYER_SCHEMA, _fold)
 
 
 def run_merge(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -50,7 +50,7 @@ def run_merge(lines: DataFrame, table: str, checkpoint: str, available_now: bool
 
 
 def current_buyers(spark: SparkSession, table: str) -> DataFrame:
-    return read_version(spark, table, BUYER_SCHEMA)
+    return read_runs(spark, table, BUYER_SCHEMA, _fold)
 
 
 # SQL statement of the merged table after every batch, for checks in DuckDB.
