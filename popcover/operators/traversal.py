@@ -6,16 +6,12 @@ until ``count`` points are chosen or the farthest distance is 0.  Every
 point belongs to its nearest chosen point (the earlier choice on ties),
 which gives the coreset weights.
 
-The points stay spread over the cluster.  One pass over them measures every
-point against the chosen ones and summarises small cells of space by their
-farthest point, center and radius, and by whether all their points are one.  A task per group then chooses from these
-summaries: a new choice either leaves a cell's farthest point as it was, so
-that it still stands for its cell, or bounds how far any point of the cell can
-still be, by the distance to the cell's center plus its radius.  Choosing goes
-on while the farthest known point beats all bounds, so the order is exactly
-that of one step at a time, in a few passes.  Cells are a fraction of their
-points' distance wide, and all points near a chosen one share a cell.  Only the
-chosen points reach the driver.
+The points stay spread over the cluster.  A traversal of a few candidate points
+guesses all choices of a group at once.  One pass over the points then finds the
+true farthest point after every part of the guess.  The guess holds up to the
+first choice that differs, and what the pass has found joins the candidates, so
+each pass settles one more choice at least, and most settle many.  Only
+candidates reach the driver, a few for each point to choose.
 """
 
 from __future__ import annotations
@@ -27,28 +23,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A cell is at least this many times smaller than its points' distance to the
-#: nearest chosen one.
-FINENESS = 16
-#: Points share a chosen point's cell up to this part of the farthest distance.
-NEAR = 1 / 64
-#: Cells that a group's task chooses from, for each point to choose: the farthest
-#: ones.  The next one after them is a bound for the rest.
-CELLS = 512
-#: Room for rounding in sums of distances.
-SLACK = 1 + 1e-9
-
-_CELL = "grp long, center array<double>, seq long, point array<double>, d double, radius double, alone boolean"
-_CHOICE = "grp long, step int, seq long, point array<double>, d double, reach double"
+#: Points that a task packs at a time, one row for each group among them.
+LOT = 1 << 18
+#: Points measured at a time, few enough for a processor's cache.
+BLOCK = 1 << 14
+#: Candidates kept for each place in a group's order.
+KEPT = 8
+#: From this dimension on, NumPy adds squares in an order of its own.
+_WIDE = 8
+
+_PACKED = "grp long, seq binary, point binary, weight binary"
+_FOUND = "grp long, place int, seq long, point array<double>, d double"
 CHOSEN_SCHEMA = "size int, grp long, rank int, seq long, point array<double>, distance double, weight long, radius double"
 
 Tasks = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def _squares(points: np.ndarray, to: np.ndarray) -> np.ndarray:
+    if points.shape[1] >= _WIDE:
+        apart = points - to
+        return (apart * apart).sum(axis=1)
+    total = 0.0
+    for column, at in zip(points.T, to):
+        apart = column - at
+        apart *= apart
+        total = apart + total
+    return total
+
+
 def distances(points: np.ndarray, to: np.ndarray) -> np.ndarray:
     """Euclidean distance of every row of ``points`` to the point ``to``."""
-    apart = points - to
-    return np.sqrt((apart * apart).sum(axis=1))
+    return np.sqrt(_squares(points, to))
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,121 +77,151 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * dim, np.ascontiguousarray(matrix).reshape(-1))
 
 
-def _by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    groups = batch.column("grp").to_numpy()
-    for g in np.unique(groups):
-        yield int(g), np.flatnonzero(groups == g)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that each hold many points of one group, as arrays."""
+
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        grp, seq, weight = (table[c].to_numpy() for c in ("grp", "seq", "weight"))
+        at = _matrix(table["point"])
+        order = np.argsort(grp, kind="stable")
+        starts = np.flatnonzero(np.diff(grp[order], prepend=grp[order[0]] - 1))
+        for rows in np.split(order, starts[1:]):
+            yield pa.RecordBatch.from_pydict({"grp": grp[rows[:1]], "seq": [seq[rows].tobytes()], "point": [at[rows].tobytes("F" if at.shape[1] < _WIDE else "C")],
+                                              "weight": [weight[rows].tobytes()]})
+
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += len(batch)
+        if size >= LOT:
+            yield from packed(held)
+            held, size = [], 0
+    if held:
+        yield from packed(held)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(group, seq, points, weights)`` of packed rows, some points at a time."""
+    for batch in batches:
+        for g, *columns in zip(*(batch.column(c) for c in ("grp", "seq", "point", "weight"))):
+            seq, at, weight = (np.frombuffer(c.as_buffer(), dtype=t) for c, t in zip(columns, (np.int64, np.float64, np.int64)))
+            dim = len(at) // len(seq)
+            at = at.reshape(dim, -1).T if dim < _WIDE else at.reshape(-1, dim)
+            for i in range(0, len(seq), BLOCK):
+                yield g.as_py(), seq[i:i + BLOCK], at[i:i + BLOCK], weight[i:i + BLOCK]
+
+
+def _farthest(squares: np.ndarray, seq: np.ndarray) -> tuple[float, int]:
+    """The largest distance and the row that has it, the lowest ``seq`` on ties."""
+    top = squares.max()
+    ties = np.flatnonzero(squares >= top * (1 - 1e-12))  # different squares may have equal roots
+    ties = ties[np.sqrt(squares[ties]) == np.sqrt(top)]
+    return float(np.sqrt(top)), int(ties[seq[ties].argmin()])
+
+
+def _choose(seq: np.ndarray, at: np.ndarray, count: int) -> list[tuple[int, float]]:
+    """``(row, distance)`` of every choice among a few points."""
+    chosen, left = [(int(seq.argmin()), 0.0)], np.full(len(seq), np.inf)
+    while len(chosen) < count:
+        left = np.minimum(left, _squares(at, at[chosen[-1][0]]))
+        d, i = _farthest(left, seq)
+        if d == 0:
+            break
+        chosen.append((i, d))
+    return chosen
 
 
-def _cells(chosen: dict[int, np.ndarray], near: dict[int, float]) -> Tasks:
-    """Reduces a task's points to the farthest one, the center and the radius of each cell."""
+def _search(guess: dict[int, np.ndarray] | None, count: int) -> Tasks:
+    """A task's farthest point of every group after the first 1, 2, ... guessed ones.
 
-    def summaries(grp: np.ndarray, center: np.ndarray, seq: np.ndarray, at: np.ndarray, d: np.ndarray, radius: np.ndarray,
-                  alone: np.ndarray) -> list[np.ndarray]:
-        order = np.lexsort((seq, -d, *center.T, grp))
-        grp, center = grp[order], center[order]
-        first = np.flatnonzero(np.concatenate([[True], (grp[1:] != grp[:-1]) | (center[1:] != center[:-1]).any(axis=1)]))
-        best = order[first]
-        same = (at[order] == at[np.repeat(best, np.diff(first, append=len(order)))]).all(axis=1) & alone[order]
-        return [grp[first], center[first], seq[best], at[best], d[best], np.maximum.reduceat(radius[order], first), np.logical_and.reduceat(same, first)]
+    Without a guess, the choices among the first points of the task and, at
+    place 0, its point with the lowest ``seq``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            at, grp = _matrix(batch.column("point")), batch.column("grp").to_numpy()
-            d, center = np.zeros(len(at)), np.zeros(at.shape)
-            for g, rows in _by_group(batch):
-                if g not in chosen:
-                    continue
-                for d[rows], owner in _nearest(at[rows], chosen[g]):
-                    pass
-                center[rows] = chosen[g][owner]
-                far = rows[d[rows] > near[g]]
-                side = np.exp2(np.floor(np.log2(d[far])))[:, None] / FINENESS
-                center[far] = (np.floor(at[far] / side) + 0.5) * side
-            left = d > 0
-            if left.any():
-                new = [grp[left], center[left], batch.column("seq").to_numpy()[left], at[left], d[left],
-                       np.sqrt(((at[left] - center[left]) ** 2).sum(axis=1)), np.ones(left.sum(), dtype=bool)]
-                held = summaries(*new) if held is None else summaries(*map(np.concatenate, zip(held, new)))
-        if held is not None:
-            grp, center, seq, at, d, radius, alone = held
-            yield pa.RecordBatch.from_pydict({"grp": grp, "center": _lists(center), "seq": seq, "point": _lists(at), "d": d, "radius": radius, "alone": alone})
-
-    return run
-
-
-def _choices(left: dict[int, int], cells: int) -> Callable[[pa.Table], pa.Table]:
-    """The points of a group that are certain to come next, at least one."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("d", "descending"), ("seq", "ascending")])
-        g, rest = table["grp"][0].as_py(), table["d"][cells].as_py() if len(table) > cells else 0.0
-        table = table.slice(0, cells)
-        seq, d, radius = (table[c].to_numpy() for c in ("seq", "d", "radius"))
-        at, center = _matrix(table["point"]), _matrix(table["center"])
-        alone = table["alone"].to_numpy()
-        center, radius = np.where(alone[:, None], at, center), np.where(alone, 0.0, radius)
-        known, bound, chosen = np.ones(len(d), dtype=bool), d, []
-        while len(chosen) < left[g] and known.any():
-            farthest = d[known].max()
-            if chosen and farthest <= max(rest, bound[~known].max(initial=0.0)):
-                break
-            ties = np.flatnonzero(known & (d == farthest))
-            i = ties[seq[ties].argmin()]
-            chosen.append(i)
-            known = known & (distances(at, at[i]) >= d)
-            bound = np.where(known, d, np.minimum(bound, (distances(center, at[i]) + radius) * SLACK))
-        n = len(chosen)
-        return pa.table({"grp": np.full(n, g), "step": np.arange(n, dtype=np.int32), "seq": seq[chosen], "point": _lists(at[chosen]),
-                         "d": d[chosen], "reach": np.full(n, max(rest, float(bound.max())))})
+        best: dict[tuple[int, int], tuple[float, int, np.ndarray]] = {}
+
+        def offer(g: int, place: int, d: float, seq: int, at: np.ndarray) -> None:
+            known = best.get((g, place))
+            if known is None or (-d, seq) < (-known[0], known[1]):
+                best[g, place] = d, seq, at.copy()
+
+        for g, seq, at, _ in _blocks(batches):
+            if guess is None:
+                chosen = _choose(seq, at, 1 if (g, 0) in best else count)
+                for place, (i, d) in enumerate(chosen):
+                    offer(g, place, d, int(seq[i]), at[i])
+            elif g in guess:
+                left = np.full(len(seq), np.inf)
+                for place, center in enumerate(guess[g][:count - 1], start=1):
+                    np.minimum(left, _squares(at, center), out=left)
+                    known = best.get((g, place))
+                    if known is None or left.max() >= known[0] * known[0] * (1 - 1e-12):
+                        d, i = _farthest(left, seq)
+                        offer(g, place, d, int(seq[i]), at[i])
+        if best:
+            d, seq, at = zip(*best.values())
+            grp, place = zip(*best)
+            yield pa.RecordBatch.from_pydict({"grp": np.array(grp, dtype=np.int64), "place": np.array(place, dtype=np.int32), "seq": np.array(seq, dtype=np.int64),
+                                              "point": _lists(np.stack(at)), "d": np.array(d, dtype=np.float64)})
 
     return run
 
 
-def _traverse(points: DataFrame, count: int) -> dict[int, list[tuple[int, np.ndarray, float | None]]]:
+def _traverse(packed: DataFrame, count: int) -> dict[int, list[tuple[int, np.ndarray, float | None]]]:
     """``(seq, point, distance when chosen)`` of every choice, by group."""
-    firsts = points.groupBy("grp").agg(F.min_by(F.struct("seq", "point"), "seq").alias("first")).collect()
-    chosen = {r["grp"]: [(r["first"]["seq"], np.array(r["first"]["point"]), None)] for r in firsts}
-    reach = dict.fromkeys(chosen, 0.0)
+    best = Window.partitionBy("grp", "place").orderBy(F.desc("d"), "seq")
+    candidates: dict[int, dict[int, np.ndarray]] = {}
+
+    def search(guess: dict[int, np.ndarray] | None) -> dict[tuple[int, int], tuple[int, np.ndarray, float]]:
+        found = packed.mapInArrow(_search(guess, count), _FOUND).withColumn("nth", F.row_number().over(best))
+        farthest = {}
+        for r in found.where(F.col("nth") <= KEPT).collect():
+            point = candidates.setdefault(r["grp"], {})[r["seq"]] = np.array(r["point"])
+            if r["nth"] == 1:
+                farthest[r["grp"], r["place"]] = r["seq"], point, r["d"]
+        return farthest
+
+    chosen = {g: [(seq, point, None)] for (g, place), (seq, point, _) in search(None).items() if place == 0}
     growing = set(chosen) if count > 1 else set()
-    farthest = Window.partitionBy("grp").orderBy(F.desc("d"), "seq")
     while growing:
-        centers = {g: np.stack([point for _, point, _ in chosen[g]]) for g in growing}
-        found = (points.drop("weight").mapInArrow(_cells(centers, {g: reach[g] * NEAR for g in growing}), _CELL)
-                 .groupBy("grp", "center")
-                 .agg(F.max(F.struct("d", (-F.col("seq")).alias("before"), "point")).alias("far"), F.max("radius").alias("radius"),
-                      (F.bool_and("alone") & (F.min("point") == F.max("point"))).alias("alone"))
-                 .select("grp", "center", (-F.col("far.before")).alias("seq"), "far.point", "far.d", "radius", "alone")
-                 .withColumn("place", F.row_number().over(farthest)).where(F.col("place") <= CELLS * count + 1)
-                 .groupBy("grp").applyInArrow(_choices({g: count - len(chosen[g]) for g in growing}, CELLS * count), _CHOICE)
-                 .collect())
-        growing = set()  # in groups without a row every point lies on a chosen one
-        for r in sorted(found, key=lambda r: (r["grp"], r["step"])):
-            chosen[r["grp"]].append((r["seq"], np.array(r["point"]), r["d"]))
-            reach[r["grp"]] = r["reach"]
-            growing.add(r["grp"])
-        growing = {g for g in growing if len(chosen[g]) < count and reach[g] > 0}
+        guess = {}
+        for g in growing:
+            seq, at = np.array(list(candidates[g])), np.stack(list(candidates[g].values()))
+            guess[g] = at[[i for i, _ in _choose(seq, at, count)]]
+        farthest = search(guess)
+        for g, centers in guess.items():
+            del chosen[g][1:]
+            for place in range(1, count):  # what comes after a wrong guess is not known yet
+                seq, point, d = farthest[g, place]
+                if d > 0:
+                    chosen[g].append((seq, point, d))
+                if d == 0 or len(chosen[g]) == count:
+                    growing.remove(g)
+                    break
+                if place == len(centers) or (point != centers[place]).any():
+                    break
     return chosen
 
 
 def _members(chosen: dict[int, np.ndarray], sizes: list[int]) -> Tasks:
-    """Adds up, per batch, what belongs to each of the first ``size`` chosen points."""
+    """Adds up, per task, what belongs to each of the first ``size`` chosen points."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, weight = _matrix(batch.column("point")), batch.column("weight").to_numpy()
-            for g, rows in _by_group(batch):
-                nearest = list(_nearest(at[rows], chosen[g]))
-                for size in sizes:
-                    d, owner = nearest[min(size, len(nearest)) - 1]
-                    n = int(owner.max()) + 1
-                    total, reach = np.zeros(n, dtype=np.int64), np.full(n, -1.0)
-                    np.add.at(total, owner, weight[rows])
-                    np.maximum.at(reach, owner, d)
-                    held = np.flatnonzero(reach >= 0)
-                    yield pa.RecordBatch.from_pydict({"grp": np.full(len(held), g), "size": np.full(len(held), size, dtype=np.int32),
-                                                      "i": held.astype(np.int32), "weight": total[held], "radius": reach[held]})
+        sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        for g, _, at, weight in _blocks(batches):
+            for size, (d, owner) in enumerate(_nearest(at, chosen[g]), start=1):
+                for wanted in sizes if size == len(chosen[g]) else [size]:
+                    if wanted in sizes and wanted >= size:
+                        total, reach = sums.setdefault((g, wanted), (np.zeros(size, dtype=np.int64), np.full(size, -1.0)))
+                        np.add.at(total, owner, weight)
+                        np.maximum.at(reach, owner, d)
+        for (g, size), (total, reach) in sums.items():
+            held = np.flatnonzero(reach >= 0)
+            yield pa.RecordBatch.from_pydict({"grp": np.full(len(held), g), "size": np.full(len(held), size, dtype=np.int32),
+                                              "i": held.astype(np.int32), "weight": total[held], "radius": reach[held]})
 
     return run
 
@@ -209,15 +244,16 @@ def spread_points(points: DataFrame, sizes: list[int], group: Column | None = No
         raise ValueError("sizes must be at least 1")
     one = F.lit(0) if group is None else group
     pts = points.select(one.cast("long").alias("grp"), F.col(seq_col).cast("long").alias("seq"), F.col(point_col).alias("point"),
-                        (F.lit(1) if weight is None else weight).cast("long").alias("weight")).persist()
+                        (F.lit(1) if weight is None else weight).cast("long").alias("weight"))
+    packed = pts.mapInArrow(_pack, _PACKED).persist()
     try:
-        groups = _traverse(pts, sizes[-1])
+        groups = _traverse(packed, sizes[-1])
         chosen = {g: np.stack([point for _, point, _ in group]) for g, group in groups.items()}
-        sums = (pts.mapInArrow(_members(chosen, sizes), "grp long, size int, i int, weight long, radius double")
+        sums = (packed.mapInArrow(_members(chosen, sizes), "grp long, size int, i int, weight long, radius double")
                 .groupBy("grp", "size", "i").agg(F.sum("weight").alias("weight"), F.max("radius").alias("radius")).collect() if groups else [])
         held = {(r["grp"], r["size"], r["i"]): (r["weight"], r["radius"]) for r in sums}
     finally:
-        pts.unpersist()
+        packed.unpersist()
     rows = [(size, g, i + 1, seq, point.tolist(), distance, *held[g, size, i])
             for g, group in groups.items() for size in sizes for i, (seq, point, distance) in enumerate(group[:size])]
     return points.sparkSession.createDataFrame(rows, CHOSEN_SCHEMA)

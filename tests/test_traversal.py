@@ -1,6 +1,7 @@
 """Farthest-first traversal: a hand-traced order, and one step at a time with NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from popcover.operators import traversal
@@ -60,3 +61,19 @@ def test_prefixes_equal_separate_traversals(spark):
         want = sorted(tuple(r) for r in traversal.farthest_first(df, size, group_col="g").collect())
         got = sorted(tuple(r)[1:] for r in both if r["size"] == size)
         assert got == want
+
+
+def test_a_task_hands_on_one_row_per_choice():
+    """However many points a task holds, and however spread they are."""
+    rng = np.random.default_rng(8)
+    at = rng.uniform(0, 1, (40_000, 2))
+    points = pa.RecordBatch.from_pydict({"grp": np.arange(len(at)) % 2, "seq": np.arange(len(at)), "point": list(at), "weight": np.ones(len(at), dtype=np.int64)})
+    packed = list(traversal._pack(iter([points])))
+    assert len(packed) == 2
+    guess = {g: at[g:40:2] for g in (0, 1)}
+    found = pa.Table.from_batches(traversal._search(guess, 20)(iter(packed))).to_pylist()
+    assert len(found) == 2 * 19
+    for r in found:
+        own = at[r["grp"]::2]
+        d = np.min([np.sqrt(((own - c) ** 2).sum(axis=1)) for c in guess[r["grp"]][:r["place"]]], axis=0)
+        assert (r["d"], r["seq"]) == (d.max(), d.argmax() * 2 + r["grp"])
