@@ -36,8 +36,12 @@ DEMAND_K, DEMAND_Z, DEMAND_ALPHA = 10, 20, 2.0
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean pickups with ``x`` and ``y`` columns."""
-    return pk.with_xy(pk.clean_pickups(read_table(spark, data_dir, "pickups")))
+    """Clean pickups with ``x`` and ``y`` columns.
+
+    The columns are set before the de-duplication, so that it moves two numbers
+    instead of an array for jobs that need no more.
+    """
+    return pk.distinct_pickups(pk.with_xy(pk.usable_pickups(read_table(spark, data_dir, "pickups"))))
 
 
 def center_set(spark: SparkSession, data_dir: str, set_id: int):
@@ -338,8 +342,8 @@ def weighted_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- traversal, coresets and solvers on pickups ---------------------------------
 
-def _pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(spark, data_dir).select("point_id", F.col("point_id").alias("seq"), "x", "y", "point", "fleet")
+def _pickup_points(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return clean(spark, data_dir).select("point_id", F.col("point_id").alias("seq"), "x", "y", *more)
 
 
 def initial_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,7 +555,7 @@ def kcenter_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     points with each fleet's centers looked up from a small map.
     """
     k, z, L = FLEET_K, FLEET_Z, FLEET_SHARDS
-    pts = _pickup_points(spark, data_dir).filter(F.col("fleet").isNotNull())
+    pts = _pickup_points(spark, data_dir, "fleet").filter(F.col("fleet").isNotNull())
     fleets = pts.groupBy("fleet").count().filter(F.col("count") > z).select("fleet")
     pts = pts.join(F.broadcast(fleets), "fleet", "left_semi")
     fleet_ids = sorted(r["fleet"] for r in fleets.collect())

@@ -27,13 +27,18 @@ def pickup_problems(pickups: DataFrame) -> DataFrame:
     )
 
 
+def usable_pickups(pickups: DataFrame) -> DataFrame:
+    """Pickups with a usable point, repeated deliveries included."""
+    return pickups.filter(geometry.is_usable_point(F.col("point")))
+
+
 def clean_pickups(pickups: DataFrame) -> DataFrame:
     """Usable pickups, one row per ``point_id``.
 
     The point filter runs before the de-duplication, so invalid rows never
     reach the shuffle.
     """
-    return pickups.filter(geometry.is_usable_point(F.col("point"))).dropDuplicates(["point_id"])
+    return distinct_pickups(usable_pickups(pickups))
 
 
 def with_xy(points: DataFrame, point_col: str = "point") -> DataFrame:
