@@ -94,6 +94,15 @@ def uncovered(points: DataFrame, centers, radius: float) -> DataFrame:
     return p.filter(~geo.within_any(F.col("x"), F.col("y"), centers, radius))
 
 
+def distance_beyond(points: DataFrame, centers, z: int) -> float:
+    """The (z+1)-th largest nearest-center distance of more than ``z`` points.
+
+    Only the ``z + 1`` largest distances leave the tasks, in one pass over the points.
+    """
+    near = geo.min_center_distance(F.col("x"), F.col("y"), centers).alias("distance")
+    return float(_xy(points).select(near).orderBy(F.desc("distance")).limit(z + 1).collect()[-1]["distance"])
+
+
 def objective(points: DataFrame, centers, z: int) -> DataFrame:
     """One row ``(objective, n)``: the (z+1)-th largest nearest-center distance.
 

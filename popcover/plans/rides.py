@@ -408,11 +408,6 @@ def coreset_solve(points: DataFrame, k: int, z: int, shards: int, alpha: float =
     return centers, core
 
 
-def _with_objective(points: DataFrame, centers_rows, z: int) -> float:
-    cs = [(r["rank"], r["x"], r["y"]) for r in centers_rows]
-    return float(ctr.objective(points, cs, z).collect()[0]["objective"])
-
-
 def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, alpha: float = 2.0):
     """Centers rows (in selection order) and the objective over all points."""
     points = points.persist()
@@ -423,7 +418,7 @@ def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, alpha: float
         centers, core = coreset_solve(points, k, z, shards, alpha)
         rows = sorted(centers.collect(), key=lambda r: r["rank"])
         core.unpersist()
-        return rows, _with_objective(points, rows, z), n
+        return rows, ctr.distance_beyond(points, [(r["rank"], r["x"], r["y"]) for r in rows], z), n
     finally:
         points.unpersist()
 
@@ -492,8 +487,8 @@ def objectives_for_ks(points: DataFrame, ks: list[int], z: int, shards: int, alp
 
     One traversal per shard serves every k (see
     :func:`popcover.operators.traversal.farthest_first_prefixes`); the
-    round-2 solves run as one bounded task per k; all objectives come from
-    one pass over the points with each k's centers looked up from a map.
+    round-2 solves run as one bounded task per k; each objective is one pass
+    over the points, which only their farthest ones leave.
     """
     spark = points.sparkSession
     for k in ks:
@@ -526,20 +521,9 @@ def objectives_for_ks(points: DataFrame, ks: list[int], z: int, shards: int, alp
         sols = rows.groupBy("k").applyInPandas(solve_k, schema).collect()
         by_k: dict[int, list] = {}
         for r in sols:
-            by_k.setdefault(int(r["k"]), []).append((float(r["x"]), float(r["y"])))
-        cmap = F.create_map(*sum((
-            [F.lit(k), F.array(*[F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y")) for cx, cy in cs])]
-            for k, cs in by_k.items()), []))
-        ks_col = F.array(*[F.lit(k) for k in by_k])
-        dist = lambda k: F.array_min(F.transform(
-            F.element_at(cmap, k),
-            lambda c: F.sqrt((F.col("x") - c["x"]) * (F.col("x") - c["x"]) + (F.col("y") - c["y"]) * (F.col("y") - c["y"]))))
-        per_k = pts.select(F.explode(ks_col).alias("k"), "x", "y").select("k", dist(F.col("k")).alias("d"))
-        w = Window.partitionBy("k").orderBy(F.desc("d"))
-        obj = (per_k.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= z + 1)
-               .groupBy("k").agg(F.min("d").alias("objective")))
-        counts = spark.createDataFrame([(k, len(cs)) for k, cs in by_k.items()], "k int, n_centers int")
-        return counts.join(obj, "k").select("k", "n_centers", "objective")
+            by_k.setdefault(int(r["k"]), []).append((int(r["rank"]), float(r["x"]), float(r["y"])))
+        found = [(k, len(cs), ctr.distance_beyond(pts, cs, z)) for k, cs in sorted(by_k.items())]
+        return spark.createDataFrame(found, "k int, n_centers int, objective double")
     finally:
         pts.unpersist()
 

@@ -105,3 +105,8 @@ def test_nearest_of_five_thousand_centers(spark):
     got = {r["point_id"]: r["center_rank"] for r in ctr.nearest_centers(df, centers).collect()}
     at = np.array([c[1:] for c in centers])
     assert got == {i: int(np.sqrt(((at - p) ** 2).sum(axis=1)).argmin()) + 1 for i, p in enumerate(points)}
+
+
+def test_distance_beyond_the_farthest_points(spark):
+    pts = spark.createDataFrame([(float(x), 0.0) for x in (0, 1, 5, 5, 9, 30)], "x double, y double")
+    assert [ctr.distance_beyond(pts, [(1, 0.0, 0.0), (2, 10.0, 0.0)], z) for z in range(4)] == [20.0, 5.0, 5.0, 1.0]
