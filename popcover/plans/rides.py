@@ -409,7 +409,11 @@ def coreset_solve(points: DataFrame, k: int, z: int, shards: int, alpha: float =
 
 
 def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, alpha: float = 2.0):
-    """Centers rows (in selection order) and the objective over all points."""
+    """Centers rows (in selection order) and the objective over all points.
+
+    ``points`` that the caller has cached stay so.
+    """
+    cached = points.is_cached
     points = points.persist()
     try:
         n = points.count()
@@ -420,7 +424,8 @@ def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, alpha: float
         core.unpersist()
         return rows, ctr.distance_beyond(points, [(r["rank"], r["x"], r["y"]) for r in rows], z), n
     finally:
-        points.unpersist()
+        if not cached:
+            points.unpersist()
 
 
 def coreset_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,24 +458,25 @@ def direct_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pickup_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and farthest member of each two-round center."""
+    points = _pickup_points(spark, data_dir).persist()
+    try:
+        rows, _, _ = coreset_kcenter(points, K, Z, SHARDS)
+        near = ctr.nearest_centers(points, [(r["rank"], r["x"], r["y"]) for r in rows])
+        stats = near.groupBy("center_rank").agg(F.count(F.lit(1)), F.max("distance")).collect()  # a row for each center
+    finally:
+        points.unpersist()
+    served = {rank: (members, farthest) for rank, members, farthest in stats}
+    return spark.createDataFrame([(r["rank"], r["seq"], *served.get(r["rank"], (0, None))) for r in rows],
+                                 "rank int, point_id long, members long, max_distance double")
+
+
 def _solution_centers(spark: SparkSession, data_dir: str):
     rows, _, _ = coreset_kcenter(_pickup_points(spark, data_dir), K, Z, SHARDS)
     return [(r["rank"], r["x"], r["y"]) for r in rows], {r["rank"]: r["seq"] for r in rows}
 
 
-def pickup_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members and farthest member of each two-round center."""
-    cs, ids = _solution_centers(spark, data_dir)
-    near = ctr.nearest_centers(_pickup_points(spark, data_dir), cs)
-    stats = near.groupBy(F.col("center_rank").alias("rank")).agg(
-        F.count(F.lit(1)).alias("members"), F.max("distance").alias("max_distance")
-    )
-    ranks = spark.createDataFrame([(r, ids[r]) for r, _, _ in cs], "rank int, point_id long")
-    return ranks.join(stats, "rank", "left").select(
-        "rank", "point_id", F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members"), "max_distance"
-    )
-
-
 def coreset_outlier_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 pickups the two-round solution treats as outliers."""
     cs, _ = _solution_centers(spark, data_dir)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from popcover.operators import kcenter
-from popcover.plans.rides import coreset_solve
+from popcover.plans.rides import coreset_kcenter, coreset_solve
 
 def made_up_stops(seed: int) -> list[tuple[float, float]]:
     """Made-up delivery stops at street corners: crowds of different sizes around random places."""
@@ -120,6 +120,14 @@ def test_two_round_solver_on_hand_traced_points(spark):
     assert [rows[0][c] for c in ("initial_radius", "final_radius", "guesses")] == [r0, rf, guesses]
 
 
+def test_cached_points_stay_cached(spark):
+    """Jobs go on with the points after the solver has scored them."""
+    points = frame(spark, LINE).drop("weight").persist()
+    coreset_kcenter(points, 2, 2, 1)
+    assert points.storageLevel.useMemory
+    points.unpersist()
+
+
 def random_points(seed, n=300):
     rng = np.random.default_rng(seed)
     hot = rng.normal([0.0, 0.0], 0.05, size=(n // 2, 2))
