@@ -472,15 +472,15 @@ def pickup_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank int, point_id long, members long, max_distance double")
 
 
-def _solution_centers(spark: SparkSession, data_dir: str):
-    rows, _, _ = coreset_kcenter(_pickup_points(spark, data_dir), K, Z, SHARDS)
-    return [(r["rank"], r["x"], r["y"]) for r in rows], {r["rank"]: r["seq"] for r in rows}
-
-
 def coreset_outlier_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 pickups the two-round solution treats as outliers."""
-    cs, _ = _solution_centers(spark, data_dir)
-    return ctr.outliers(_pickup_points(spark, data_dir), cs, Z)
+    points = _pickup_points(spark, data_dir).persist()
+    try:
+        rows, _, _ = coreset_kcenter(points, K, Z, SHARDS)
+        far = ctr.outliers(points, [(r["rank"], r["x"], r["y"]) for r in rows], Z)
+        return spark.createDataFrame(far.collect(), far.schema)  # Z rows
+    finally:
+        points.unpersist()
 
 
 def objective_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
