@@ -21,3 +21,21 @@ def test_partners(spark, monkeypatch, min_shared, part):
     pairs = spark.createDataFrame(rows, "product_id string, customer_id long")
     assert sorted(map(tuple, baskets.bought_together(pairs, 4, min_shared).collect())) == sorted(want, key=lambda w: w[:2])
     assert baskets.bought_together(pairs.limit(0), 4, min_shared).collect() == []
+
+
+def test_large_baskets_cost_no_row_per_pair(spark, monkeypatch):
+    """40 made-up customers who buy all of 300 products meet as rows of tiles, also when counted in groups."""
+    monkeypatch.setattr(baskets, "PART", 100)
+    monkeypatch.setattr(baskets, "CUSTOMERS", 16)
+    bought = spark.range(40 * 300).selectExpr("id % 40 AS customer_id", "id DIV 40 AS id")
+    rows = spark.sparkContext.accumulator(0)
+    add = baskets._add
+
+    def counted(counts, a, b):
+        rows.add(len(a))
+        add(counts, a, b)
+
+    monkeypatch.setattr(baskets, "_add", counted)
+    met = baskets._meetings(bought, 40).collect()
+    assert len(met) == 300 * 299 // 2 and {r["n"] for r in met} == {40} and all(r["a"] < r["b"] for r in met)
+    assert 0 < rows.value <= 40 * 6
