@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popcover.operators import popularity as pop
-from popcover.streaming.sinks import merge_snapshot, read_version, write_batch, write_version
+from popcover.streaming.sinks import merge_snapshot, read_batches, read_version, write_batch, write_version
 
 POPULARITY_SCHEMA = "product_id string, popularity bigint"
 RANKING_SCHEMA = "rank int, product_id string, popularity bigint"
 WEEKLY_SCHEMA = "week_start date, product_id string, popularity bigint"
+BUYERS_SCHEMA = "week_start date, product_id string, customer_id bigint"
 
 
 def _start(df: DataFrame, batch, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -78,20 +79,28 @@ def run_weekly_late_cut(lines: DataFrame, out_dir: str, checkpoint: str,
     its invoice time; the others are appended to ``out_dir/too_late``.  The
     cut depends on each row alone, so the answer does not depend on how
     rows are batched.
+
+    Each batch's buyers are kept in ``out_dir/buyers``.  A batch counts its own
+    weeks anew from them, so its cost follows those weeks and not the whole log.
     """
-    weekly_t, late_t = os.path.join(out_dir, "weekly"), os.path.join(out_dir, "too_late")
+    weekly_t, late_t, buyers_t = (os.path.join(out_dir, n) for n in ("weekly", "too_late", "buyers"))
     rows = pop.purchase_rows(lines).withColumn(
         "_late", F.col("loaded_at") > invoice_instant(F.col("invoice_date")) + F.expr(f"INTERVAL {LATE_CUT_DAYS} DAYS")
     )
     kept = pop.with_week_start(rows.filter(~F.col("_late")))
-    counts = (
-        kept.select("week_start", "product_id", "customer_id")
-        .dropDuplicates(["week_start", "product_id", "customer_id"])
-        .groupBy("week_start", "product_id").agg(F.count(F.lit(1)).alias("popularity"))
-    )
 
-    def batch(changes: DataFrame, batch_id: int) -> None:
-        merge_snapshot(changes, weekly_t, batch_id, ["week_start", "product_id"], WEEKLY_SCHEMA)
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        buyers = rows.distinct().persist()
+        try:
+            write_batch(buyers, buyers_t, batch_id)
+            weeks = buyers.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).first()
+            earlier = (read_batches(rows.sparkSession, buyers_t, BUYERS_SCHEMA, before=batch_id)
+                       .where(F.col("week_start").between(F.lit(weeks["first"]), F.lit(weeks["last"]))))
+            counts = (earlier.unionByName(buyers).distinct()
+                      .groupBy("week_start", "product_id").agg(F.count(F.lit(1)).alias("popularity")))
+            merge_snapshot(counts, weekly_t, batch_id, ["week_start", "product_id"], WEEKLY_SCHEMA)
+        finally:
+            buyers.unpersist()
 
     late_q = (
         rows.filter(F.col("_late")).drop("_late").writeStream
@@ -99,7 +108,7 @@ def run_weekly_late_cut(lines: DataFrame, out_dir: str, checkpoint: str,
         .foreachBatch(lambda df, i: write_batch(df, late_t, i))
     )
     late_q = (late_q.trigger(availableNow=True) if available_now else late_q).start()
-    main_q = _start(counts, batch, checkpoint, available_now)
+    main_q = _start(kept.select("week_start", "product_id", "customer_id"), batch, checkpoint, available_now)
     if available_now:
         late_q.awaitTermination()
     return main_q
