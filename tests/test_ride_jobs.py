@@ -84,7 +84,7 @@ def test_demand_coreset_weights_and_centers(spark, sf001):
 def test_per_fleet_run_matches_separate_runs(spark, sf0001):
     from pyspark.sql import functions as F
     got = {(r["fleet"], r["rank"]): (r["point_id"], r["objective"]) for r in rides.kcenter_per_fleet(spark, sf0001).collect()}
-    pts = rides._pickup_points(spark, sf0001).filter(F.col("fleet").isNotNull())
+    pts = rides._pickup_points(spark, sf0001, "fleet").filter(F.col("fleet").isNotNull())
     fleets = [r["fleet"] for r in pts.groupBy("fleet").count().filter(F.col("count") > rides.FLEET_Z).collect()]
     want = {}
     for f in fleets:
