@@ -77,6 +77,15 @@ def test_summaries_keep_every_frequent_key():
     assert set(range(40)) <= set(kept.tolist()) and len(kept) <= summary.capacity
 
 
+def test_rare_ngrams_do_not_fill_the_bitmap(spark, monkeypatch):
+    # One common pair among made-up words that occur once each.
+    monkeypatch.setattr(phrases, "_MIN_PARTS", 3)
+    rows = [("en", " ".join(f"w{i}x{j}" for j in range(500)) + ", the end") for i in range(40)]
+    texts = spark.createDataFrame(rows, "lang string, text string").selectExpr("lang", "CAST(text AS BINARY) AS text")
+    bits, _ = phrases._frequent_bitmap(texts, 10, 1 << 22)
+    assert 0 < np.unpackbits(bits).sum() <= 2 * 3  # two each for "the", "end" and both
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert phrases.find_phrases(docs).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
