@@ -12,13 +12,14 @@ late and corrected pickups find their way into every plan they concern.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popcover.functions.geometry import distance_2d
 from popcover.operators import kcenter, traversal
 from popcover.operators.centers import utc_day
 from popcover.session import cut_lineage, lasting_path, list_subdirs, path_exists
@@ -68,7 +69,8 @@ def refresh_coresets(points: DataFrame, size: int, path: str) -> DataFrame:
                                                   F.bit_xor(F.xxhash64("point_id", "x", "y")).alias("mark")))
     changed = marks.join(stored_coresets(spark, path), version, "left_anti")
     if not changed.isEmpty():
-        grouped = (points.join(changed, "day", "left_semi")
+        # One row a day, so no pickup has to move to meet it.
+        grouped = (points.join(F.broadcast(changed), "day", "left_semi")
                    .select(F.unix_date("day").alias("day"), F.col("point_id").alias("seq"), "x", "y"))
         chosen = traversal.farthest_first(grouped, size, group_col="day").select(
             F.date_from_unix_date(F.col("grp").cast("int")).alias("day"), "rank", F.col("seq").alias("point_id"), "x", "y", "weight")
@@ -99,17 +101,34 @@ def solve_plans(coresets: DataFrame, k: int, z: int) -> DataFrame:
     return coresets.select(_plan_dates().alias("plan_date"), "*").groupBy("plan_date").applyInPandas(solve, _PLAN)
 
 
-def plan_objectives(points: DataFrame, plans: DataFrame, k: int, z: int) -> DataFrame:
+def plan_objectives(points: DataFrame, plans: DataFrame, z: int) -> DataFrame:
     """``(plan_date, objective)``: the distance from a plan's nearest depot within
-    which all but ``z`` of its pickups lie."""
-    depots = plans.groupBy("plan_date").agg(F.collect_list(F.struct("x", "y")).alias("depots"))
-    to = [distance_2d(F.col("x"), F.col("y"), F.get("depots", F.lit(i))["x"], F.get("depots", F.lit(i))["y"]) for i in range(k)]
-    # One row a week, so the depots are small enough to send to every task.
-    measured = (points.select(_plan_dates().alias("plan_date"), "x", "y").join(F.broadcast(depots), "plan_date")
-                .select("plan_date", F.array_min(F.array(*to)).alias("distance")))
-    farthest = Window.partitionBy("plan_date").orderBy(F.desc("distance"))
-    return (measured.withColumn("place", F.row_number().over(farthest)).where(F.col("place") <= z + 1)
-            .groupBy("plan_date").agg(F.min("distance").alias("objective")))
+    which all but ``z`` of its pickups lie.
+
+    A task measures its pickups against every plan that looks back on them, and hands
+    on only the ``z + 1`` largest distances of a plan.
+    """
+    depots: dict[int, list[tuple[float, float]]] = {}
+    for date, x, y in plans.select(F.unix_date("plan_date"), "x", "y").collect():  # a few a week
+        depots.setdefault(date, []).append((x, y))
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        largest: dict[int, np.ndarray] = {}
+        for batch in batches:
+            monday, x, y = (batch.column(c).to_numpy() for c in ("monday", "x", "y"))
+            for first in np.unique(monday).tolist():
+                at = np.stack([x[monday == first], y[monday == first]], axis=1)
+                for date in range(first, first + 7 * WEEKS, 7):
+                    if date in depots:
+                        d = np.min([traversal.distances(at, depot) for depot in depots[date]], axis=0)
+                        largest[date] = np.sort(np.append(largest.get(date, []), d))[-z - 1:]
+        for date, d in largest.items():
+            yield pa.RecordBatch.from_pydict({"date": np.full(len(d), date, dtype=np.int32), "distance": d})
+
+    measured = points.select(F.unix_date(F.next_day("day", "Mon")).alias("monday"), "x", "y").mapInArrow(farthest, "date int, distance double")
+    order = Window.partitionBy("date").orderBy(F.desc("distance"))
+    return (measured.withColumn("place", F.row_number().over(order)).where(F.col("place") <= z + 1)
+            .groupBy(F.date_from_unix_date("date").alias("plan_date")).agg(F.min("distance").alias("objective")))
 
 
 def roll_plans(pickups: DataFrame, path: str, k: int = K, z: int = Z) -> DataFrame:
@@ -122,7 +141,7 @@ def roll_plans(pickups: DataFrame, path: str, k: int = K, z: int = Z) -> DataFra
     points = cut_lineage(daily_points(pickups))
     coresets = refresh_coresets(points, k + z + 1, f"{path}/{FORMAT}-{k + z + 1}")
     plans = cut_lineage(solve_plans(coresets, k, z))
-    return plans.join(plan_objectives(points, plans, k, z), "plan_date").select("plan_date", "rank", "point_id", "objective")
+    return plans.join(plan_objectives(points, plans, z), "plan_date").select("plan_date", "rank", "point_id", "objective")
 
 
 def rolling_depot_plan(spark: SparkSession, data_dir: str) -> DataFrame:

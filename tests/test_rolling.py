@@ -90,3 +90,12 @@ def test_few_pickups_have_no_plan(spark, tmp_path):
     rows = [(i, START, "a", [float(i), 0.0]) for i in range(3)]
     for some in (rows, []):
         assert rolling.roll_plans(spark.createDataFrame(some, SCHEMA), str(tmp_path), 2, 3).collect() == []
+
+
+def test_objectives_hand_on_few_distances(spark):
+    # Made-up pickups on a line, all on one Tuesday, and a depot at its start in two of their plans.
+    points = spark.range(500).selectExpr("DATE'2025-03-04' AS day", "id AS point_id", "CAST(id AS DOUBLE) AS x", "0D AS y").repartition(3)
+    plans = spark.sql("SELECT explode(array(DATE'2025-03-10', DATE'2025-03-31')) AS plan_date, 1 AS rank, 0L AS point_id, 0D AS x, 0D AS y")
+    found = rolling.plan_objectives(points, plans, z=4)
+    assert {(str(r["plan_date"]), r["objective"]) for r in found.collect()} == {("2025-03-10", 495.0), ("2025-03-31", 495.0)}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # no copy of a pickup for each plan
