@@ -17,12 +17,9 @@ that defines "first" and "earliest".
 
 :func:`solve` keeps the points on the cluster.  Points at the same location
 always share ball weight and coverage, so the work runs over distinct
-locations, each carrying its total weight and its earliest ``seq``.  Per
-guess, the ball structure -- which cells lie wholly inside each
-candidate's ball and which exact partners lie in cells the boundary
-crosses -- is computed once with :mod:`popcover.operators.balls` and
-persisted; each greedy step is then one aggregate over it, with coverage
-tested against the at most ``k`` chosen centers inside the expression.
+locations, each carrying its total weight and its earliest ``seq``.  Each
+greedy step finds the heaviest ball with :mod:`popcover.operators.heaviest`,
+which bounds many candidates at once and measures only those that can win.
 A guess is skipped without its greedy steps when even the ``k`` heaviest
 balls of the removal radius cannot bring the uncovered weight down to
 ``z``; that bound is exact, so the guess count and answer do not change.
@@ -41,15 +38,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popcover.functions import geometry as geo
-from popcover.operators import balls
+from popcover.operators import balls, heaviest
 from popcover.session import cut_lineage
 
 # Largest set of distinct locations solved inside one task, over a
 # bit-packed within-radius matrix built in blocks (32,000 locations is 128 MB).
 LOCAL_SOLVER_LIMIT = 32_000
-# Largest per-guess ball structure (rows of whole-cell and partner pairs)
-# whose greedy steps run inside one task; bigger ones run step by step.
-IN_TASK_STEPS_LIMIT = 3_000_000
+# Fewest candidates for a center that are worth a pass of their own.
+FEWEST = 64
 
 
 @dataclass
@@ -124,163 +120,6 @@ def _uncovered(centers: list[tuple[int, float, float]], radius: float, x="x", y=
     return ~geo.within_any(F.col(x), F.col(y), [(i, cx, cy) for i, (_, cx, cy) in enumerate(centers)], radius)
 
 
-class _BallStructure:
-    """Persisted per-guess structure for ball weights at one selection radius."""
-
-    def __init__(self, locs: DataFrame, radius: float):
-        self.locs = locs
-        self.radius = radius
-        zero = F.lit(0).cast("bigint")
-        if radius == 0.0:
-            self.cells = (locs.withColumn("gx", zero).withColumn("gy", zero)
-                          .withColumn("fx", zero).withColumn("fy", zero))
-            self.coarse = self.fine = None
-            self.partners = locs.select("cid", F.col("cid").alias("pid"), "x", "y", "weight").persist()
-        else:
-            self.cells = balls.with_two_level_cells(locs, balls.cell_side(radius)).persist()
-            coarse, fine, partners = balls.two_level_structure(self.cells, radius)
-            self.coarse, self.fine, self.partners = coarse.persist(), fine.persist(), partners.persist()
-
-    def _parts(self):
-        return [p for p in (self.coarse, self.fine, self.partners) if p is not None]
-
-    def size(self) -> int:
-        """Rows of the pair structure (materialises the persisted parts)."""
-        return sum(p.count() for p in self._parts())
-
-    def step(self, centers, removal: float):
-        """One greedy step in a single job.
-
-        Returns ``(uncovered, pick)``: the weight not yet covered by
-        ``centers`` and ``(cid, x, y, gained)`` of the candidate with most
-        uncovered weight in its ball (lowest ``cid`` on ties), or None.
-        """
-        unc = _uncovered(centers, removal)
-        live_pts = self.cells.filter(unc)
-        parts = [self.partners.filter(unc).select("cid", F.col("weight").alias("w"))]
-        if self.coarse is not None:
-            live1 = live_pts.groupBy("gx", "gy").agg(F.sum("weight").alias("u"))
-            live2 = live_pts.groupBy("fx", "fy").agg(F.sum("weight").alias("u"))
-            parts.append(self.coarse.join(live1, ["gx", "gy"]).select("cid", F.col("u").alias("w")))
-            parts.append(self.fine.join(live2, ["fx", "fy"]).select("cid", F.col("u").alias("w")))
-        total = parts[0]
-        for p in parts[1:]:
-            total = total.unionByName(p)
-        top = (
-            total.groupBy("cid").agg(F.sum("w").alias("ball"))
-            .orderBy(F.desc("ball"), F.asc("cid")).limit(1)
-        )
-        best = F.broadcast(top).join(self.locs.select("cid", "x", "y"), "cid").select(
-            F.lit(0).alias("kind"), "cid", "x", "y", F.col("ball").cast("bigint").alias("v")
-        )
-        left = live_pts.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("v")).select(
-            F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("cid"),
-            F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"), "v",
-        )
-        rows = best.unionByName(left).collect()
-        uncovered = next(int(r["v"]) for r in rows if r["kind"] == 1)
-        picks = [r for r in rows if r["kind"] == 0]
-        if not picks:
-            return uncovered, None
-        r = picks[0]
-        return uncovered, (int(r["cid"]), float(r["x"]), float(r["y"]), int(r["v"]))
-
-    def steps_in_task(self, k: int, removal: float) -> list[tuple]:
-        """All greedy steps of this guess in one task over the structure.
-
-        The locations, whole-cell pairs and exact partner pairs are shipped
-        as one frame to a single ``applyInPandas`` group; the caller checks
-        the structure's size first.  Returns ``[(cid, x, y, gained,
-        uncovered_after)]``.
-        """
-        nd, nl = F.lit(None).cast("double"), F.lit(None).cast("bigint")
-
-        def frame(kind, a, b=nl, c=nl, d=nl, e=nl, x=nd, y=nd, w=nl):
-            return [F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), c.alias("c"), d.alias("d"),
-                    e.alias("e"), x.alias("x"), y.alias("y"), w.alias("w")]
-
-        col = F.col
-        parts = [
-            self.cells.select(*frame(0, col("cid"), col("gx"), col("gy"), col("fx"), col("fy"),
-                                     col("x"), col("y"), col("weight"))),
-            self.partners.select(*frame(2, col("cid"), col("pid"))),
-        ]
-        if self.coarse is not None:
-            parts.append(self.coarse.select(*frame(1, col("cid"), col("gx"), col("gy"))))
-            parts.append(self.fine.select(*frame(3, col("cid"), d=col("fx"), e=col("fy"))))
-        data = parts[0]
-        for p in parts[1:]:
-            data = data.unionByName(p)
-        schema = "step int, cid long, x double, y double, gained long, uncovered_after long"
-
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            return greedy_steps_arrays(pdf, k, removal)
-
-        rows = data.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(run, schema).collect()
-        rows.sort(key=lambda r: r["step"])
-        return [(int(r["cid"]), float(r["x"]), float(r["y"]), int(r["gained"]), int(r["uncovered_after"]))
-                for r in rows]
-
-    def release(self):
-        for df in (self.cells, self.coarse, self.fine, self.partners):
-            if df is not None and df is not self.locs:
-                df.unpersist()
-
-
-def _index_pairs(keys: np.ndarray, lookup: np.ndarray) -> np.ndarray:
-    """Row of each 2-column key of ``lookup`` in ``keys`` (sorted unique rows)."""
-    if len(lookup) == 0:
-        return np.zeros(0, dtype=np.int64)
-    view = lambda a: np.ascontiguousarray(a).view([("", a.dtype)] * a.shape[1]).reshape(-1)
-    return np.searchsorted(view(keys), view(lookup))
-
-
-def greedy_steps_arrays(pdf: pd.DataFrame, k: int, removal: float) -> pd.DataFrame:
-    """Greedy steps over a ball structure held in one frame.
-
-    ``kind`` 0 rows are locations ``(cid, gx, gy, fx, fy, x, y, weight)``;
-    kind 1 rows say candidate ``a``'s ball holds coarse cell ``(b, c)``
-    whole, kind 3 that it holds fine cell ``(d, e)`` whole, and kind 2 that
-    it holds location ``b``.
-    """
-    loc = pdf[pdf["kind"] == 0].sort_values("a", kind="stable")
-    cid = loc["a"].to_numpy(np.int64)
-    x = loc["x"].to_numpy(np.float64)
-    y = loc["y"].to_numpy(np.float64)
-    w = loc["w"].to_numpy(np.int64).astype(np.float64)
-    n = len(cid)
-
-    def cells(kcol1, kcol2, kind):
-        keys, of = np.unique(np.stack([loc[kcol1].to_numpy(np.int64), loc[kcol2].to_numpy(np.int64)], 1),
-                             axis=0, return_inverse=True)
-        rows = pdf[pdf["kind"] == kind]
-        cand = np.searchsorted(cid, rows["a"].to_numpy(np.int64))
-        look = np.stack([rows[kcol1].to_numpy(np.int64), rows[kcol2].to_numpy(np.int64)], 1)
-        return of.reshape(-1), len(keys), cand, _index_pairs(keys, look)
-
-    coarse_of, n_coarse, c_cand, c_cell = cells("b", "c", 1)
-    fine_of, n_fine, f_cand, f_cell = cells("d", "e", 3)
-    part = pdf[pdf["kind"] == 2]
-    p_cand = np.searchsorted(cid, part["a"].to_numpy(np.int64))
-    p_loc = np.searchsorted(cid, part["b"].to_numpy(np.int64))
-    covered = np.zeros(n, dtype=bool)
-    out = []
-    left = float(w.sum())
-    while len(out) < k and left > 0:
-        unc = np.where(covered, 0.0, w)
-        u1 = np.bincount(coarse_of, weights=unc, minlength=n_coarse)
-        u2 = np.bincount(fine_of, weights=unc, minlength=n_fine)
-        ball = (np.bincount(c_cand, weights=u1[c_cell], minlength=n)
-                + np.bincount(f_cand, weights=u2[f_cell], minlength=n)
-                + np.bincount(p_cand, weights=unc[p_loc], minlength=n))
-        i = int(np.argmax(ball))
-        dx, dy = x - x[i], y - y[i]
-        covered |= np.sqrt(dx * dx + dy * dy) <= removal
-        left = float(np.where(covered, 0.0, w).sum())
-        out.append((len(out) + 1, int(cid[i]), float(x[i]), float(y[i]), int(round(ball[i])), int(round(left))))
-    return pd.DataFrame(out, columns=["step", "cid", "x", "y", "gained", "uncovered_after"])
-
-
 def _uncovered_weight(locs: DataFrame, centers, removal: float) -> int:
     return int(
         locs.filter(_uncovered(centers, removal)).agg(F.coalesce(F.sum("weight"), F.lit(0))).collect()[0][0]
@@ -288,47 +127,39 @@ def _uncovered_weight(locs: DataFrame, centers, removal: float) -> int:
 
 
 def greedy_cover(locs: DataFrame, k: int, r: float, alpha: float, total: int | None = None,
-                 in_task_limit: int = IN_TASK_STEPS_LIMIT, n_locs: int | None = None,
-                 dense_limit: int = LOCAL_SOLVER_LIMIT):
+                 in_task_limit: int = heaviest.FEW, n_locs: int | None = None,
+                 dense_limit: int = LOCAL_SOLVER_LIMIT, packed: DataFrame | None = None, z: int | None = None):
     """One greedy cover at radius ``r`` over distinct locations.
 
     Returns ``(centers, steps, uncovered)`` where ``centers`` is
     ``[(cid, x, y)]`` in selection order and ``steps`` is
     ``[(cid, gained, uncovered_after)]``.  With ``n_locs`` (the number of
     rows of ``locs``) at most ``dense_limit``, the cover runs in one task
-    over the locations.  Otherwise, when the guess's ball structure
-    has at most ``in_task_limit`` rows, all steps run in one task over it;
-    otherwise each step is one Spark job over the persisted structure.
+    over the locations.  Otherwise each step searches the heaviest ball over
+    ``packed`` (the locations as :func:`heaviest.pack` holds them) and measures
+    about ``in_task_limit`` candidates exactly at a time.  With ``z`` it stops as
+    soon as no further centers can bring the uncovered weight down to ``z``.
     """
     sel = (1.0 + 2.0 * alpha) * r
     rem = (3.0 + 4.0 * alpha) * r
     if n_locs is not None and n_locs <= dense_limit:
         return _greedy_locations_in_task(locs, k, sel, rem)
-    structure = _BallStructure(locs, sel)
+    held = heaviest.pack(locs).persist() if packed is None else packed
     try:
-        if structure.size() <= in_task_limit:
-            steps = structure.steps_in_task(k, rem)
-            centers = [(c, x, y) for c, x, y, _, _ in steps]
-            gains = [(c, g, u) for c, _, _, g, u in steps]
-            left = gains[-1][2] if gains else (total if total is not None else _uncovered_weight(locs, [], rem))
-            return centers, gains, left
-        centers, gains = [], []
-        left = total
-        while len(centers) < k:
-            left, pick = structure.step(centers, rem)
-            if gains:
-                gains[-1] = (*gains[-1][:2], left)
-            if left <= 0 or pick is None:
-                break
-            cid, x, y, gained = pick
+        centers, steps = [], []
+        left = _uncovered_weight(locs, [], rem) if total is None else total
+        while len(centers) < k and left > 0:
+            cid, x, y, gained = heaviest.heaviest(held, sel, centers, rem, max(in_task_limit, FEWEST))
             centers.append((cid, x, y))
-            gains.append((cid, gained, None))
-        else:
             left = _uncovered_weight(locs, centers, rem)
-            gains[-1] = (*gains[-1][:2], left)
+            steps.append((cid, gained, left))
+            more = k - len(centers)
+            if z is not None and rem > 0 and more and left > z and left - more * heaviest.most_weight(held, rem, centers, rem) > z:
+                break
     finally:
-        structure.release()
-    return centers, gains, left
+        if packed is None:
+            held.unpersist()
+    return centers, steps, left
 
 
 def _hopeless(locs: DataFrame, k: int, z: int, r: float, alpha: float, total: int) -> bool:
@@ -366,7 +197,7 @@ def _hopeless(locs: DataFrame, k: int, z: int, r: float, alpha: float, total: in
 
 
 def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
-          in_task_limit: int = IN_TASK_STEPS_LIMIT, dense_limit: int = LOCAL_SOLVER_LIMIT) -> Solution:
+          in_task_limit: int = heaviest.FEW, dense_limit: int = LOCAL_SOLVER_LIMIT) -> Solution:
     """Weighted k-center with ``z`` outlier weight, points kept on the cluster.
 
     ``prune`` first tests each guess with the exact, cheap bound of
@@ -374,8 +205,8 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
     succeed (they still count as guesses).  When there are at most
     ``dense_limit`` distinct locations (checked with one aggregate), each
     remaining guess runs as one task over a bit-packed within-radius matrix
-    of the locations, several guesses side by side; above the limit every
-    guess builds its ball structure with Spark joins.
+    of the locations, several guesses side by side; above the limit the
+    locations stay spread and :mod:`popcover.operators.heaviest` finds each center.
     """
     check_parameters(k, z, alpha)
     locs = cut_lineage(locations(points))
@@ -391,13 +222,17 @@ def solve(points: DataFrame, k: int, z: int, alpha: float, prune: bool = True,
                 skip += 1
         return _solve_locations_in_task(locs, k, z, alpha, r0, rpos, skip)
     guesses = 0
-    for r in radius_sequence(r0, rpos):
-        guesses += 1
-        if prune and total > z and _hopeless(locs, k, z, r, alpha, total):
-            continue
-        centers, steps, left = greedy_cover(locs, k, r, alpha, total, in_task_limit)
-        if left <= z:
-            return Solution(centers, r0, r, guesses, steps, left)
+    packed = heaviest.pack(locs).persist()
+    try:
+        for r in radius_sequence(r0, rpos):
+            guesses += 1
+            if prune and total > z and _hopeless(locs, k, z, r, alpha, total):
+                continue
+            centers, steps, left = greedy_cover(locs, k, r, alpha, total, in_task_limit, packed=packed, z=z if prune else None)
+            if left <= z:
+                return Solution(centers, r0, r, guesses, steps, left)
+    finally:
+        packed.unpersist()
     raise ValueError("the radius cannot grow: every point shares one location")
 
 
